@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carteira.operators.quantiles import DEFAULT_BUCKETS, boundary_splits, bucket_expr
+from carteira.operators.quantiles import DEFAULT_BUCKETS, add_buckets, boundary_splits
 
 
 def running_totals(
@@ -49,7 +49,7 @@ def running_totals(
 
     raw = {f"__v_{i}": expr for i, expr in enumerate(sums.values())}
     traw = {f"__t_{i}": expr for i, expr in enumerate(totals.values())}
-    base = df.withColumns({"__bucket": bucket_expr(key, splits), **raw, **traw})
+    base = add_buckets(df.withColumns({**raw, **traw}), {"__bucket": (key, splits)})
 
     order_cols = [F.col(order_by[0]).desc() if descending_first else F.col(order_by[0]).asc()]
     order_cols += [F.col(c).asc() for c in order_by[1:]]

@@ -53,6 +53,31 @@ def bucket_expr(col: Column, splits: Sequence[float]) -> Column:
     return build(0, len(splits))
 
 
+def add_buckets(df: DataFrame, specs: dict[str, tuple[Column, Sequence[float]]]) -> DataFrame:
+    """Add integer bucket columns: ``specs[name] = (expression, sorted splits)``.
+
+    The bucket is the number of splits <= the value (null stays null). Assignment uses
+    MLlib's ``Bucketizer`` (a binary search in the JVM), whose generated code stays small
+    however many splits and columns there are.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    if not specs:
+        return df
+    names = list(specs)
+    inputs = {f"__in_{n}": specs[n][0].cast("double") for n in names}
+    staged = df.withColumns(inputs)
+    bucketizer = Bucketizer(
+        inputCols=list(inputs),
+        outputCols=[f"__out_{n}" for n in names],
+        splitsArray=[[-math.inf, *specs[n][1], math.inf] for n in names],
+        handleInvalid="keep",
+    )
+    out = bucketizer.transform(staged)
+    out = out.withColumns({n: F.col(f"__out_{n}").cast("int") for n in names})
+    return out.drop(*inputs, *[f"__out_{n}" for n in names])
+
+
 def boundary_splits(approx: Sequence[float] | None) -> list[float]:
     """Sorted split points from approximate quantiles; repeated values get their own bucket."""
     if not approx:
@@ -109,12 +134,16 @@ def select_ranks(
     if not active:
         return counts, found
 
+    staged = add_buckets(
+        df.select(*[values[c].alias(f"__v{i}") for i, c in enumerate(columns) if c in active]),
+        {f"__b{i}": (F.col(f"__v{i}"), splits[c]) for i, c in enumerate(columns) if c in active},
+    )
     entries = [
-        F.struct(F.lit(i).alias("k"), bucket_expr(values[c], splits[c]).alias("b"), values[c].alias("v"))
+        F.struct(F.lit(i).alias("k"), F.col(f"__b{i}").alias("b"), F.col(f"__v{i}").alias("v"))
         for i, c in enumerate(columns)
         if c in active
     ]
-    long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.k", "e.b", "e.v").where(F.col("v").isNotNull())
+    long = staged.select(F.explode(F.array(*entries)).alias("e")).select("e.k", "e.b", "e.v").where(F.col("v").isNotNull())
 
     # Pass 2: bucket sizes.
     sizes: dict[int, dict[int, int]] = {}
