@@ -47,41 +47,41 @@ def running_totals(
     approx = df.agg(F.percentile_approx(key, probs, 10000).alias("b")).first()["b"]
     splits = boundary_splits(approx)
 
-    raw = {f"__v_{i}": expr for i, expr in enumerate(sums.values())}
-    traw = {f"__t_{i}": expr for i, expr in enumerate(totals.values())}
-    base = add_buckets(df.withColumns({**raw, **traw}), {"__bucket": (key, splits)})
+    raw = {f"__rtv_{i}": expr for i, expr in enumerate(sums.values())}
+    traw = {f"__rtt_{i}": expr for i, expr in enumerate(totals.values())}
+    base = add_buckets(df.withColumns({**raw, **traw}), {"__rtbucket": (key, splits)})
 
     order_cols = [F.col(order_by[0]).desc() if descending_first else F.col(order_by[0]).asc()]
     order_cols += [F.col(c).asc() for c in order_by[1:]]
     win = (
-        Window.partitionBy(*partition_by, "__bucket")
+        Window.partitionBy(*partition_by, "__rtbucket")
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = base.withColumn("__lpos", F.row_number().over(Window.partitionBy(*partition_by, "__bucket").orderBy(*order_cols)) - 1)
-    local = local.withColumns({f"__l{i}": F.sum(c).over(win) for i, c in enumerate(raw)})
+    local = base.withColumn("__rtlpos", F.row_number().over(Window.partitionBy(*partition_by, "__rtbucket").orderBy(*order_cols)) - 1)
+    local = local.withColumns({f"__rtl{i}": F.sum(c).over(win) for i, c in enumerate(raw)})
 
-    bucket_tot = local.groupBy(*partition_by, "__bucket").agg(
-        F.count(F.lit(1)).alias("__bn"),
-        *[F.sum(c).alias(f"__bs{i}") for i, c in enumerate(raw)],
-        *[F.sum(c).alias(f"__bt{i}") for i, c in enumerate(traw)],
+    bucket_tot = local.groupBy(*partition_by, "__rtbucket").agg(
+        F.count(F.lit(1)).alias("__rtbn"),
+        *[F.sum(c).alias(f"__rtbs{i}") for i, c in enumerate(raw)],
+        *[F.sum(c).alias(f"__rtbt{i}") for i, c in enumerate(traw)],
     )
-    before = Window.partitionBy(*partition_by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*partition_by).orderBy("__rtbucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*partition_by)
     offsets = bucket_tot.select(
         *partition_by,
-        "__bucket",
-        F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__on"),
-        *[F.coalesce(F.sum(f"__bs{i}").over(before), F.lit(0)).alias(f"__os{i}") for i in range(len(raw))],
-        *[F.sum(f"__bt{i}").over(whole).alias(f"__gt{i}") for i in range(len(traw))],
+        "__rtbucket",
+        F.coalesce(F.sum("__rtbn").over(before), F.lit(0)).alias("__rton"),
+        *[F.coalesce(F.sum(f"__rtbs{i}").over(before), F.lit(0)).alias(f"__rtos{i}") for i in range(len(raw))],
+        *[F.sum(f"__rtbt{i}").over(whole).alias(f"__rtgt{i}") for i in range(len(traw))],
     )
-    out = local.join(offsets, [*partition_by, "__bucket"], "inner")
+    out = local.join(offsets, [*partition_by, "__rtbucket"], "inner")
     out = out.withColumns(
         {
-            position: (F.col("__on") + F.col("__lpos")).cast("bigint"),
-            **{name: F.col(f"__os{i}") + F.col(f"__l{i}") for i, name in enumerate(sums)},
-            **{name: F.col(f"__gt{i}") for i, name in enumerate(totals)},
+            position: (F.col("__rton") + F.col("__rtlpos")).cast("bigint"),
+            **{name: F.col(f"__rtos{i}") + F.col(f"__rtl{i}") for i, name in enumerate(sums)},
+            **{name: F.col(f"__rtgt{i}") for i, name in enumerate(totals)},
         }
     )
-    helper = [c for c in out.columns if c.startswith("__")]
+    helper = [c for c in out.columns if c.startswith("__rt")]
     return out.drop(*helper)

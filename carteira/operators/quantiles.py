@@ -174,19 +174,25 @@ def select_ranks(
             offsets[(k, b)] = bucket_start[b]
             need.setdefault(f"{k}:{b}", []).append(r - bucket_start[b])
 
-    # Pass 3: ordered scan over the distinct values of the wanted buckets only.
-    key = F.concat_ws(":", F.col("k").cast("string"), F.col("b").cast("string"))
-    need_map = F.create_map(*[x for kb, rs in need.items() for x in (F.lit(kb), F.array(*[F.lit(r) for r in rs]))])
+    # Pass 3: ordered scan over the distinct values of the wanted buckets only. The wanted
+    # (bucket, local rank) pairs form a table bounded by the number of requested ranks.
+    spark = df.sparkSession
+    need_rows = [(int(kb.split(":")[0]), int(kb.split(":")[1]), int(r)) for kb, rs in need.items() for r in rs]
+    need_df = spark.createDataFrame(need_rows, "k int, b int, r long")
     w = Window.partitionBy("k", "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picked = (
-        long.where(key.isin(list(need)))
+    keys = need_df.select("k", "b").distinct()
+    scanned = (
+        long.join(F.broadcast(keys), ["k", "b"])
         .groupBy("k", "b", "v")
         .agg(F.count(F.lit(1)).alias("m"))
         .withColumn("cum", F.sum("m").over(w))
         .withColumn("start", F.col("cum") - F.col("m"))
-        .withColumn("rs", F.element_at(need_map, F.concat_ws(":", F.col("k").cast("string"), F.col("b").cast("string"))))
-        .where(F.exists("rs", lambda r: (r >= F.col("start")) & (r < F.col("cum"))))
+    )
+    picked = (
+        scanned.join(F.broadcast(need_df), ["k", "b"])
+        .where((F.col("r") >= F.col("start")) & (F.col("r") < F.col("cum")))
         .select("k", "b", "v", "start", "m")
+        .distinct()
         .collect()
     )
     for p in picked:
