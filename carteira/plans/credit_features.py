@@ -69,3 +69,25 @@ def drop_collinear(spark: SparkSession, tables_dir: str, threshold: float = 0.95
         [(r["variable"], r["kept"], r["max_abs_corr"], r["target_corr"]) for r in rows],
         "variable string, kept boolean, max_abs_corr double, target_corr double",
     )
+
+
+# Reference SQL (DuckDB dialect) for the imputers above, over a ``credit_records`` view.
+def _nan_null(c: str) -> str:
+    return f"(CASE WHEN isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {c} END)"
+
+
+IMPUTE_CONSTANT_SQL = """
+SELECT data_ref, index, coalesce(sexo, 'missing_value') AS sexo, coalesce(posse_de_veiculo, 'missing_value') AS posse_de_veiculo,
+       coalesce(posse_de_imovel, 'missing_value') AS posse_de_imovel, coalesce(qtd_filhos, 0) AS qtd_filhos,
+       coalesce(tipo_renda, 'missing_value') AS tipo_renda, coalesce(educacao, 'missing_value') AS educacao,
+       coalesce(estado_civil, 'missing_value') AS estado_civil, coalesce(tipo_residencia, 'missing_value') AS tipo_residencia,
+       coalesce(idade, 0) AS idade, """ + ", ".join(
+    f"coalesce({_nan_null(c)}, 0.0) AS {c}" for c in ["tempo_emprego", "qt_pessoas_residencia", "renda"]
+) + ", mau FROM credit_records"
+
+IMPUTE_MEDIAN_SQL = f"""
+WITH latest AS (SELECT DISTINCT data_ref FROM credit_records ORDER BY data_ref DESC LIMIT 3),
+med AS (SELECT quantile_cont({_nan_null("tempo_emprego")}, 0.5) AS t, quantile_cont({_nan_null("renda")}, 0.5) AS r
+        FROM credit_records WHERE data_ref NOT IN (SELECT data_ref FROM latest))
+SELECT index, data_ref, coalesce({_nan_null("tempo_emprego")}, t) AS tempo_emprego, coalesce({_nan_null("renda")}, r) AS renda
+FROM credit_records, med"""

@@ -254,3 +254,154 @@ def out_of_time_split(spark: SparkSession, tables_dir: str, n_held_out: int = 3)
     return df.groupBy("data_ref").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(LABEL)).alias("bads")
     ).select("data_ref", cohorts.population(held).alias("population"), "rows", "bads")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over a ``credit_records`` view.
+_TYPES = {
+    "data_ref": "date", "index": "bigint", "qtd_filhos": "bigint", "idade": "bigint", "tempo_emprego": "double",
+    "qt_pessoas_residencia": "double", "renda": "double", "mau": "boolean",
+}
+_ALL_COLUMNS = ["data_ref", "index", "sexo", "posse_de_veiculo", "posse_de_imovel", "qtd_filhos", "tipo_renda", "educacao",
+                "estado_civil", "tipo_residencia", "idade", "tempo_emprego", "qt_pessoas_residencia", "renda", "mau"]
+_COVARIATES = [c for c in _ALL_COLUMNS if c not in IDENTIFIERS and c != LABEL]
+
+
+def _valid(c: str) -> str:
+    """A column with NaN read as missing (the text round trip keeps DuckDB from folding the
+    NaN test away with Parquet statistics, which do not record NaN)."""
+    return f"(CASE WHEN isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {c} END)" if _TYPES.get(c) == "double" else c
+
+
+COHORT_COUNTS_SQL = """
+SELECT data_ref, count(*) AS rows, count(*) FILTER (WHERE mau) AS bads, count(*) FILTER (WHERE mau) / count(*) AS bad_rate
+FROM credit_records GROUP BY data_ref"""
+
+LABEL_CROSSTAB_SQL = """
+SELECT strftime(data_ref, '%Y-%m-%d') AS cohort, count(*) FILTER (WHERE NOT mau) AS goods, count(*) FILTER (WHERE mau) AS bads,
+       count(*) AS total FROM credit_records GROUP BY data_ref
+UNION ALL
+SELECT 'total', count(*) FILTER (WHERE NOT mau), count(*) FILTER (WHERE mau), count(*) FROM credit_records"""
+
+COLUMN_METADATA_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{_TYPES.get(c, 'string')}' AS dtype, count(*) FILTER (WHERE {_valid(c)} IS NULL) AS n_missing, "
+    f"count(DISTINCT {_valid(c)}) AS n_distinct, "
+    f"'{'response' if c == LABEL else 'identifier' if c in IDENTIFIERS else 'covariate'}' AS role FROM credit_records"
+    for c in _ALL_COLUMNS
+)
+
+VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS level, count(*) AS rows, count(*) / (SELECT count(*) FROM credit_records) AS share "
+    f"FROM credit_records GROUP BY {c}"
+    for c in CATEGORICAL
+)
+
+OUT_OF_TIME_SQL = """
+WITH latest AS (SELECT DISTINCT data_ref FROM credit_records ORDER BY data_ref DESC LIMIT 3)
+SELECT data_ref, CASE WHEN data_ref IN (SELECT data_ref FROM latest) THEN 'out_of_time' ELSE 'development' END AS population,
+       count(*) AS rows, count(*) FILTER (WHERE mau) AS bads
+FROM credit_records GROUP BY data_ref"""
+
+CORRELATIONS_SQL = "\nUNION ALL\n".join(
+    (lambda va, vb: (
+        f"SELECT '{a}' AS var_a, '{b}' AS var_b, count(*) AS rows, "
+        f"CASE WHEN var_pop({va}) > 0 AND var_pop({vb}) > 0 THEN {'1.0' if a == b else f'corr({va}, {vb})'} END AS corr "
+        f"FROM credit_records WHERE {va} IS NOT NULL AND {vb} IS NOT NULL"
+    ))(
+        "CAST(mau AS INTEGER)::DOUBLE" if a == LABEL else f"CAST({_valid(a)} AS DOUBLE)",
+        "CAST(mau AS INTEGER)::DOUBLE" if b == LABEL else f"CAST({_valid(b)} AS DOUBLE)",
+    )
+    for a in NUMERIC + [LABEL] for b in NUMERIC + [LABEL]
+)
+
+
+def _iv_from_counts(counts: str, keys: str = "variable") -> str:
+    return f"""
+tot AS (SELECT {keys}, sum(goods) AS tg, sum(bads) AS tb FROM {counts} GROUP BY {keys}),
+terms AS (SELECT c.*, tg, tb, c.goods / tg AS p0, c.bads / tb AS p1 FROM {counts} c JOIN tot USING ({keys}))"""
+
+
+_RAW_LEVELS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS variable, CAST({_valid(c)} AS VARCHAR) AS level, mau FROM credit_records" for c in _COVARIATES
+)
+
+INFORMATION_VALUE_SQL = f"""
+WITH long AS ({_RAW_LEVELS}),
+counts AS (SELECT variable, level, count(*) FILTER (WHERE NOT mau) AS goods, count(*) FILTER (WHERE mau) AS bads
+           FROM long WHERE level IS NOT NULL GROUP BY variable, level),
+{_iv_from_counts("counts")}
+SELECT variable,
+       sum((p0 - p1) * ln((p0 + 0.00001) / (p1 + 0.00001))) AS iv,
+       sum(CASE WHEN p1 = 0 THEN CASE WHEN p0 > p1 THEN 'Infinity'::DOUBLE ELSE 0 END
+                ELSE (p0 - p1) * ln(p0 + 0.00001 / p1 + 0.00001) END) AS iv_as_written
+FROM terms GROUP BY variable"""
+
+
+def _binned_levels(by_cohort: bool = False) -> str:
+    parts = []
+    extra = ", data_ref" if by_cohort else ""
+    for c in _COVARIATES:
+        v = _valid(c)
+        if c in NUMERIC:
+            parts.append(f"""SELECT '{c}' AS variable{extra}, CASE WHEN e.nd > 6 THEN
+                  CASE WHEN {v} IS NULL OR e.edges IS NULL THEN NULL
+                       ELSE CAST(1 + len(list_filter(e.edges[2:len(e.edges) - 1], lambda x: x < {v})) AS VARCHAR) END
+                  ELSE CAST({v} AS VARCHAR) END AS level, (e.nd > 6) AS binned, mau
+                FROM credit_records, (SELECT count(DISTINCT {v}) AS nd,
+                   CASE WHEN len(list_distinct(quantile_cont({v}, [0, 0.2, 0.4, 0.6, 0.8, 1]))) >= 2
+                        THEN list_sort(list_distinct(quantile_cont({v}, [0, 0.2, 0.4, 0.6, 0.8, 1]))) END AS edges
+                   FROM credit_records) e""")
+        else:
+            parts.append(f"SELECT '{c}' AS variable{extra}, {c} AS level, false AS binned, mau FROM credit_records")
+    return "\nUNION ALL\n".join(parts)
+
+
+IV_SCREENING_SQL = f"""
+WITH long AS ({_binned_levels()}),
+counts AS (SELECT variable, level, bool_or(binned) AS binned, count(*) FILTER (WHERE NOT mau) AS goods, count(*) FILTER (WHERE mau) AS bads
+           FROM long WHERE level IS NOT NULL GROUP BY variable, level),
+{_iv_from_counts("counts")}
+SELECT variable, bool_or(binned) AS binned, CAST(count(*) AS INTEGER) AS levels,
+       sum((p0 - p1) * ln((p0 + 0.00001) / (p1 + 0.00001))) AS iv
+FROM terms GROUP BY variable"""
+
+IV_SELECTION_SQL = f"""
+WITH s AS ({IV_SCREENING_SQL})
+SELECT CAST(row_number() OVER (ORDER BY iv DESC, variable) AS INTEGER) AS rank, variable, iv FROM s WHERE iv > 0.01"""
+
+IV_STABILITY_SQL = f"""
+WITH long AS ({_binned_levels(by_cohort=True)}),
+counts AS (SELECT variable, data_ref, level, count(*) FILTER (WHERE NOT mau) AS goods, count(*) FILTER (WHERE mau) AS bads
+           FROM long WHERE level IS NOT NULL GROUP BY variable, data_ref, level),
+{_iv_from_counts("counts", "variable, data_ref")}
+SELECT variable, data_ref, CASE WHEN min(tg) > 0 AND min(tb) > 0 THEN sum((p0 - p1) * ln((p0 + 0.00001) / (p1 + 0.00001))) END AS iv
+FROM terms GROUP BY variable, data_ref"""
+
+BIN_EDGES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (
+  WITH e AS (SELECT CASE WHEN len(list_distinct(quantile_cont({_valid(c)}, [0, 0.2, 0.4, 0.6, 0.8, 1]))) >= 2
+                    THEN list_sort(list_distinct(quantile_cont({_valid(c)}, [0, 0.2, 0.4, 0.6, 0.8, 1]))) END AS edges
+             FROM credit_records),
+  b AS (SELECT CASE WHEN e.edges IS NULL THEN NULL
+                    ELSE 1 + len(list_filter(e.edges[2:len(e.edges) - 1], lambda x: x < {_valid(c)})) END AS bin, e.edges
+        FROM credit_records, e WHERE {_valid(c)} IS NOT NULL)
+  SELECT '{c}' AS variable, CAST(bin AS INTEGER) AS bin, CAST(edges[bin] AS DOUBLE) AS lower, CAST(edges[bin + 1] AS DOUBLE) AS upper,
+         count(*) AS rows FROM b GROUP BY bin, edges)"""
+    for c in NUMERIC
+)
+
+CATEGORY_MERGE_WOE_SQL = """
+WITH m AS (
+  SELECT CASE WHEN tipo_renda IN ('Bolsista', 'Servidor público') THEN 'St. ser.pub/bols.' ELSE tipo_renda END AS tipo_renda,
+         CASE WHEN educacao IN ('Pós graduação', 'Superior incompleto', 'Superior completo') THEN 'Sup. Comp e Inc. / Pós'
+              WHEN educacao IN ('Fundamental', 'Médio') THEN 'Fund / Médio' ELSE educacao END AS educacao, mau
+  FROM credit_records),
+long AS (SELECT 'tipo_renda' AS variable, tipo_renda AS level, mau FROM m UNION ALL SELECT 'educacao', educacao, mau FROM m),
+counts AS (SELECT variable, level, count(*) FILTER (WHERE NOT mau) AS goods, count(*) FILTER (WHERE mau) AS bads, count(*) AS n
+           FROM long WHERE level IS NOT NULL GROUP BY variable, level),
+overall AS (SELECT avg(CAST(mau AS INTEGER)) AS r FROM credit_records),
+tot AS (SELECT variable, sum(goods) AS tg, sum(bads) AS tb FROM counts GROUP BY variable),
+terms AS (SELECT c.*, c.goods / tg AS p0, c.bads / tb AS p1 FROM counts c JOIN tot USING (variable)),
+iv AS (SELECT variable, sum((p0 - p1) * ln((p0 + 0.00001) / (p1 + 0.00001))) AS iv FROM terms GROUP BY variable)
+SELECT c.variable, c.level, c.goods, c.bads, c.n, c.bads / c.n AS bad_rate,
+       CASE WHEN c.bads > 0 AND c.bads < c.n THEN ln((c.bads / c.n) / (1 - c.bads / c.n)) - ln(o.r / (1 - o.r)) END AS woe, iv.iv
+FROM counts c JOIN iv USING (variable), overall o"""

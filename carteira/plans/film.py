@@ -56,3 +56,23 @@ def actor_film_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def renter_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return renter_spend_top_bottom(RelationalSource.parquet_folder(tables_dir), spark)
+
+
+# Reference SQL (DuckDB dialect) for the reports above.
+ACTOR_FILM_MEANS_SQL = """
+SELECT a.first_name, a.last_name,
+       avg(CAST(f.rental_duration AS DOUBLE)) AS rental_duration, avg(CAST(f.rental_rate AS DOUBLE)) AS rental_rate,
+       avg(CAST(f.length AS DOUBLE)) AS length, avg(CAST(f.replacement_cost AS DOUBLE)) AS replacement_cost
+FROM actor a LEFT JOIN film_actor fa ON a.actor_id = fa.actor_id LEFT JOIN film f ON fa.film_id = f.film_id
+GROUP BY a.first_name, a.last_name"""
+
+RENTER_SPEND_SQL = """
+WITH g AS (
+  SELECT r.first_name, r.last_name, r.email, CAST(coalesce(sum(p.amount), 0) AS DECIMAL(15,2)) AS amount
+  FROM renter r LEFT JOIN payment p ON r.customer_id = p.customer_id
+  WHERE r.email IS NOT NULL GROUP BY r.first_name, r.last_name, r.email),
+t AS (SELECT 'top' AS list, CAST(row_number() OVER (ORDER BY amount DESC, first_name COLLATE "C", last_name COLLATE "C", email COLLATE "C") AS INTEGER) AS position, * FROM g),
+b AS (SELECT 'bottom' AS list, CAST(row_number() OVER (ORDER BY amount ASC, first_name COLLATE "C", last_name COLLATE "C", email COLLATE "C") AS INTEGER) AS position, * FROM g)
+SELECT list, position, first_name, last_name, email, amount FROM t WHERE position <= 10
+UNION ALL
+SELECT list, position, first_name, last_name, email, amount FROM b WHERE position <= 10"""

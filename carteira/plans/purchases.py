@@ -84,3 +84,17 @@ def validated_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean purchase table: rejected rows quarantined, re-delivered copies dropped."""
     out = work_dir(spark, "purchases_clean")
     return run_validated_load(spark, tables.table_path(tables_dir, "purchases"), f"{out}/clean", f"{out}/quarantine")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+GLOBAL_SUMMARY_SQL = """
+SELECT count(*) AS rows, min(DiaCompra) AS first_day, max(DiaCompra) AS last_day,
+       min(ValorTotal) AS min_value, max(ValorTotal) AS max_value, avg(ValorTotal) AS mean_value,
+       count(DISTINCT ID_cliente) AS customers, count(DISTINCT CodigoCompra) AS codes
+FROM purchases"""
+
+VALIDATED_LOAD_SQL = """
+SELECT ID_cliente, CodigoCompra, DiaCompra, ValorTotal, min(ingested_at) AS ingested_at,
+       CAST(date_trunc('month', DiaCompra) AS DATE) AS compra_mes
+FROM purchases WHERE ID_cliente IS NOT NULL AND DiaCompra IS NOT NULL
+GROUP BY ID_cliente, CodigoCompra, DiaCompra, ValorTotal"""

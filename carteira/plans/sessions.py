@@ -59,3 +59,40 @@ def zscore_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six navigation measures standardized with the population deviation."""
     df = tables.shopping_sessions(spark, tables_dir)
     return profile.zscores(df, ["session_id"], NAVIGATION)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over a ``shopping_sessions`` view.
+_ALL = ["session_id", *NAVIGATION, *PAGE_METRICS, "Month", *CODES, "VisitorType", "Weekend", "Revenue"]
+_DOUBLES = {"Administrative_Duration", "Informational_Duration", "ProductRelated_Duration", *PAGE_METRICS}
+
+
+def _valid(c: str) -> str:
+    """NaN read as missing; the text round trip keeps DuckDB from folding the test away."""
+    return f"(CASE WHEN isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE {c} END)" if c in _DOUBLES else c
+
+
+NULL_COUNTS_SQL = "WITH n AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_valid(c)} IS NULL) AS n_null FROM shopping_sessions" for c in _ALL
+) + ") SELECT * FROM n UNION ALL SELECT 'total', CAST(sum(n_null) AS BIGINT) FROM n"
+
+DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count({_valid(c)}) AS count, avg({_valid(c)}) AS mean,
+       CASE WHEN count({_valid(c)}) >= 2 THEN stddev_samp({_valid(c)}) END AS std, CAST(min({_valid(c)}) AS DOUBLE) AS min,
+       quantile_cont({_valid(c)}, 0.25) AS q25, quantile_cont({_valid(c)}, 0.5) AS q50, quantile_cont({_valid(c)}, 0.75) AS q75,
+       CAST(max({_valid(c)}) AS DOUBLE) AS max FROM shopping_sessions"""
+    for c in NAVIGATION + PAGE_METRICS + CODES
+)
+
+DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct FROM shopping_sessions" for c in _ALL
+)
+
+MONTH_VISITOR_PIVOT_SQL = """
+SELECT Month, VisitorType, count(*) FILTER (WHERE NOT Revenue) AS no_purchase, count(*) FILTER (WHERE Revenue) AS purchase
+FROM shopping_sessions GROUP BY Month, VisitorType"""
+
+ZSCORE_SQL = "WITH s AS (SELECT " + ", ".join(
+    f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in NAVIGATION
+) + " FROM shopping_sessions) SELECT session_id, " + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS z_{c}" for c in NAVIGATION
+) + " FROM shopping_sessions, s"
