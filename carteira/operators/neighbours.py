@@ -83,7 +83,8 @@ def route(x: np.ndarray, tree: dict) -> np.ndarray:
         node = np.where(internal, nxt, node)
 
 
-def _block_rows(n_points: int, budget: int = 4_000_000) -> int:
+def _block_rows(n_points: int, budget: int = 1_000_000) -> int:
+    """Rows per block so that a block's distance array stays near ``budget`` entries."""
     return max(1, budget // max(n_points, 1))
 
 
@@ -94,7 +95,7 @@ def nearest_in(query: np.ndarray, points: np.ndarray, k: int, exclude_equal: boo
     kk = min(k, m)
     out_i = np.full((n, kk), -1, dtype=np.int64)
     out_d = np.full((n, kk), np.inf)
-    step = _block_rows(m)
+    step = _block_rows(m * max(query.shape[1], 1))
     for s in range(0, n, step):
         q = query[s : s + step]
         dist = np.sqrt(((q[:, None, :] - points[None, :, :]) ** 2).sum(axis=2))
@@ -130,10 +131,15 @@ def _box_gap(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 
 def _box_distance(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Distance from each row of ``x`` to every box: n x boxes."""
-    below = np.clip(low[None, :, :] - x[:, None, :], 0, None)
-    above = np.clip(x[:, None, :] - high[None, :, :], 0, None)
-    return np.sqrt((np.nan_to_num(below, posinf=0.0) ** 2 + np.nan_to_num(above, posinf=0.0) ** 2).sum(axis=2))
+    """Distance from each row of ``x`` to every box: n x boxes (computed in bounded blocks)."""
+    out = np.empty((x.shape[0], low.shape[0]))
+    step = _block_rows(low.shape[0] * max(x.shape[1], 1))
+    for s in range(0, x.shape[0], step):
+        q = x[s : s + step]
+        below = np.clip(low[None, :, :] - q[:, None, :], 0, None)
+        above = np.clip(q[:, None, :] - high[None, :, :], 0, None)
+        out[s : s + step] = np.sqrt((below**2 + above**2).sum(axis=2))
+    return out
 
 
 def exact_neighbours(df: DataFrame, features: Sequence[str], k: int = 5, seed: int = 0,
