@@ -117,7 +117,7 @@ class IsolationForest(Estimator, _ForestParams, DefaultParamsReadable, DefaultPa
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "IsolationForestModel":
-        from carteira.session import ship_package
+        from carteira.session import materialize, ship_package
 
         ship_package(dataset.sparkSession)
         n_trees, size, seed = self.getOrDefault("numTrees"), self.getOrDefault("sampleSize"), self.getOrDefault("seed")
@@ -166,8 +166,10 @@ class IsolationForest(Estimator, _ForestParams, DefaultParamsReadable, DefaultPa
         model._set(**{p.name: self.getOrDefault(p) for p in self.params if self.isDefined(p) and p.name in
                       ("featuresCol", "numTrees", "sampleSize", "contamination", "scoreCol", "predictionCol", "seed")})
         q = self.getOrDefault("contamination")
-        scores = model.score(dataset)
-        offset = exact_quantiles(scores, [self.getOrDefault("scoreCol")], [q])[self.getOrDefault("scoreCol")][0]
+        # The score column alone is written once, so the quantile passes do not walk the trees again.
+        score_col = self.getOrDefault("scoreCol")
+        scores = materialize(model.score(dataset).select(score_col))
+        offset = exact_quantiles(scores, [score_col], [q])[score_col][0]
         model._set(offset=float(offset) if offset is not None else float("-inf"))
         return model
 
