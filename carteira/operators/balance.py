@@ -42,13 +42,16 @@ def oversample(df: DataFrame, features: Sequence[str], label: str, keep: Sequenc
     ranked = ranked.where(F.col("__n") > 0).drop("__h")
     made = ranked.join(neighbours.drop("copies"), on=feats, how="inner")
     made = made.withColumn("__j", F.explode(F.sequence(F.lit(0), F.col("__n") - F.lit(1))))
-    pick = F.pmod(F.xxhash64(F.lit(seed), F.col("__pos"), F.col("__j")), F.size("neighbours"))
+    # with a single minority row there is no neighbour; its synthetic rows are then copies of it
+    n_nb = F.size("neighbours")
+    pick = F.when(n_nb > 0, F.pmod(F.xxhash64(F.lit(seed), F.col("__pos"), F.col("__j")), n_nb))
     u = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("__pos"), F.col("__j")), F.lit(_MANTISSA)).cast("double") / F.lit(float(_MANTISSA))
-    made = made.withColumns({"__y": F.element_at(F.col("neighbours"), (pick + 1).cast("int")), "__u": u})
+    made = made.withColumns({"__y": F.when(n_nb > 0, F.element_at(F.col("neighbours"), (pick + 1).cast("int"))), "__u": u})
     synth = made.select(
         *[F.lit(None).cast(real.schema[c].dataType).alias(c) for c in keep],
         F.lit(True).alias("synthetic"),
-        *[(F.col(c) + F.col("__u") * (F.element_at("__y", i + 1) - F.col(c))).alias(c) for i, c in enumerate(feats)],
+        *[(F.col(c) + F.col("__u") * (F.coalesce(F.element_at("__y", i + 1), F.col(c)) - F.col(c))).alias(c)
+          for i, c in enumerate(feats)],
         F.lit(True).alias(label),
     )
     return real.unionByName(synth)

@@ -223,6 +223,8 @@ def exact_neighbours(df: DataFrame, features: Sequence[str], k: int = 5, seed: i
         idx, dist = nearest_in(qx, px, k)
         rows = []
         for i in range(len(qx)):
+            # a marker row keeps every query in the merge even when a leaf offers no candidate
+            rows.append((*qx[i], int(q["copies"].iloc[i]), math.inf, None, 0))
             for j in range(idx.shape[1]):
                 if np.isfinite(dist[i, j]):
                     rows.append((*qx[i], int(q["copies"].iloc[i]), float(dist[i, j]), list(px[idx[i, j]]), int(pc[idx[i, j]])))
@@ -240,7 +242,8 @@ def exact_neighbours(df: DataFrame, features: Sequence[str], k: int = 5, seed: i
         copies = int(pdf["copies"].iloc[0])
         cand = {}
         for dist, vec, cc in zip(pdf["dist"], pdf["cand"], pdf["cand_copies"]):
-            cand[tuple(vec)] = (float(dist), tuple(vec), int(cc))
+            if vec is not None:
+                cand[tuple(vec)] = (float(dist), tuple(vec), int(cc))
         rows, _ = _expand(copies - 1, list(cand.values()), k, me)
         return pd.DataFrame([(*me, copies, [list(v) for v in rows])], columns=[f.name for f in merged_schema.fields])
 

@@ -70,3 +70,18 @@ def test_oversample_balances_with_neighbour_segments(spark):
             if ok:
                 break
         assert ok, s
+
+
+def test_sparse_minority_keeps_every_row(spark):
+    # made-up rows: three far-apart defaulters (fewer than five neighbours) and one lone defaulter case
+    rows = [(i, float(i), float(i % 3), False) for i in range(20)]
+    rows += [(100, 1000.0, 0.0, True), (101, -1000.0, 5.0, True), (102, 0.0, 9000.0, True)]
+    df = spark.createDataFrame(rows, "index long, a double, b double, y boolean")
+    nb = exact_neighbours(df.where("y"), ["a", "b"], k=K, leaf_rows=1, sample_size=10).collect()
+    assert len(nb) == 3 and all(len(r["neighbours"]) == 2 for r in nb)
+    out = oversample(df, ["a", "b"], "y", keep=["index"], k=K).collect()
+    assert sum(1 for r in out if r["y"]) == sum(1 for r in out if not r["y"]) == 20
+    lone = [r for r in rows if not r[3]] + [(100, 5.0, 5.0, True)]
+    out = oversample(spark.createDataFrame(lone, df.schema), ["a", "b"], "y", keep=["index"], k=K).collect()
+    synth = [r for r in out if r["synthetic"]]
+    assert len(synth) == 19 and all((r["a"], r["b"]) == (5.0, 5.0) for r in synth)
