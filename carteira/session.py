@@ -16,8 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # checkpointed intermediate tables are removed by Spark once nothing refers to them
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
