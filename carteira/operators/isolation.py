@@ -151,6 +151,8 @@ class IsolationForest(Estimator, _ForestParams, DefaultParamsReadable, DefaultPa
 
         schema = "node int, feature int, threshold double, left int, right int, path double, tree int"
         nodes = chosen.groupBy("tree").applyInPandas(grow, schema).collect()
+        if not nodes:  # no training rows: one leaf, every row scores alike
+            nodes = [{"tree": 0, "node": 0, "feature": -1, "threshold": 0.0, "left": -1, "right": -1, "path": 0.0}]
         width = max(r["node"] for r in nodes) + 1
         trees_seen = sorted({r["tree"] for r in nodes})
         pos = {t: i for i, t in enumerate(trees_seen)}

@@ -72,3 +72,12 @@ def test_planted_outliers_score_lowest_and_round_trip(spark, tmp_path):
     again = IsolationForestModel.load(path).transform(df).orderBy("id").collect()
     first = sorted(out, key=lambda r: r["id"])
     assert [r["isolation_score"] for r in again] == [r["isolation_score"] for r in first]
+
+
+def test_empty_training_set_gives_a_usable_model(spark):
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("features", VectorUDT())])
+    empty = spark.createDataFrame([], schema)
+    model = IsolationForest(seed=0).fit(empty)
+    rows = spark.createDataFrame([(1, Vectors.dense([1.0, 2.0]))], schema)
+    out = model.transform(rows).collect()
+    assert len(out) == 1 and out[0]["isolation_score"] is not None
