@@ -20,14 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carteira.llm.words import PIECE_BYTES, pieces, split_words, word_class
+from carteira.llm.words import CASED_WORDS, PIECE_BYTES, pieces, split_words
 from carteira.session import materialize, ship_package
 
 END_OF_DOCUMENT = 1
 GROUP_ROWS = 20_000
 REMEMBERED_WORDS = 500_000
-#: Words as they stand between blanks, in their own case.
-CHUNKS = word_class(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D, lower=False)
 #: A word of plain letters, followed by punctuation or not. Longer ones go to the tokenizer whole.
 _PLAIN = re.compile("([a-zà-öø-ÿ]+)([.,!*$%&#|]*)")
 
@@ -65,7 +63,7 @@ class WordEncoder:
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text; none for a null or a blank one."""
         for piece in pieces(column, 2 * PIECE_BYTES):
-            words = split_words(piece, CHUNKS)
+            words = split_words(piece, CASED_WORDS)
             if len(self.words) > REMEMBERED_WORDS:
                 self.words.clear()
             coded = pa.array(words.hashes).dictionary_encode()

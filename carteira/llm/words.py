@@ -40,6 +40,10 @@ def word_class(is_word: Callable[[int], bool], lower: bool = True) -> WordClass:
 
 #: Runs without blanks: the words of shingles and repetition rules.
 BLANK_SEPARATED = word_class(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D)
+#: The same, with upper and lower case told apart.
+CASED_WORDS = word_class(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D, lower=False)
+#: Lines, without the empty ones.
+LINES = word_class(lambda b: b != 0x0A, lower=False)
 #: Runs of letters and digits; every byte from 0x80 on counts as a letter.
 LETTERS_DIGITS = word_class(lambda b: b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A)
 
