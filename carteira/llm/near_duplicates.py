@@ -344,3 +344,26 @@ def near_duplicates(documents: DataFrame, percent: int = 85, plan: SketchPlan =
 def document_groups(spark, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document, and whether it is the one to keep."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """Keep one document of each near-duplicate group, with all its columns.
+
+    The smallest doc_id stays; a null one only where the group has no other. Of rows that repeat
+    both id and text one stays. Documents without words are in no group and all stay.
+    """
+    found = near_duplicates(documents, percent).where("cluster is not null").groupBy("cluster", "doc_id", "text_key").count()
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    best = found.groupBy("cluster").agg(F.min(rank).alias("best"))
+    # Only rows to drop and repeated rows need a mark.
+    marks = materialize(
+        found.join(best, "cluster").select("doc_id", "text_key", (rank != F.col("best")).alias("drop"), "count").where("drop or count > 1")
+    )
+    rows = documents.select(F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("row"), text_key().alias("own_key"))
+    same = (F.col("own_key") == marks["text_key"]) & F.col("row.doc_id").eqNullSafe(marks["doc_id"])
+    repeated = marks.where("not drop")
+    kept = rows.join(marks, same, "left_anti")
+    if not repeated.isEmpty():
+        once = rows.join(repeated, same, "left_semi").withColumn("own_id", F.col("row.doc_id")).dropDuplicates(["own_id", "own_key"])
+        kept = kept.unionByName(once.drop("own_id"))
+    return kept.select("row.*")
