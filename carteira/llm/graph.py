@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carteira.session import materialize
+from carteira.llm.stored import stored
 
 
 def _stars(links: DataFrame, upward: bool) -> DataFrame:
@@ -34,10 +34,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest chain.
     """
     links = links.select("a", "b").where("a != b")
-    links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     seen = None
     while True:
-        links = materialize(_stars(_stars(links, upward=True), upward=False))
+        links = stored(_stars(_stars(links, upward=True), upward=False))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == seen:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carteira.llm.url_filters import canonical
-from carteira.session import materialize, ship_package
+from carteira.llm.stored import stored
+from carteira.session import ship_package
 
 #: A path wins if it holds at least this share of its host's text.
 WINNING_SHARE = 0.2
@@ -146,7 +147,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         .agg(F.sum("vote.share").alias("share"))
     )
     total = votes.groupBy("host").agg(F.sum("share").alias("total"))
-    winners = materialize(
+    winners = stored(
         votes.join(total, "host").where(F.col("share") >= WINNING_SHARE * F.col("total")).groupBy("host").agg(F.collect_list("path").alias("paths"))
     )
     return hosted.join(winners, "host", "left").select("page_id", "url", _main_text("html", "paths").alias("text"))

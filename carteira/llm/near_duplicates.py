@@ -7,9 +7,8 @@ about as often as their sets overlap. Documents that agree in a whole band of re
 candidates; the likelihood of all their registers together rules out most false ones, and the
 full shingle sets decide the rest.
 
-Groups of copies may be large. Equal sets count once. In the first two turns every document is
-compared with one member of each bucket, which joins most of a group. Where buckets still hold
-several groups, their documents form families, and all pairs between different groups
+Groups of copies may be large. Equal sets count once. First every document is compared with one
+member of each bucket, which joins most of a group. Where buckets still hold several groups, their documents form families, and all pairs between different groups
 of a family are compared inside tasks, in blocks of bounded size.
 """
 
@@ -26,17 +25,16 @@ from pyspark.sql import functions as F
 
 from carteira.llm.graph import connected_components
 from carteira.llm.words import BLANK_SEPARATED, mix, pieces, runs, split_words
-from carteira.session import materialize, ship_package
+from carteira.llm.stored import stored
+from carteira.session import ship_package
 
 #: Steps of the exponential scale: each register value stands for hashes 10% smaller.
 STEP = 1.1
 TOP = 255
 #: Sketch pairs further below the best likelihood than this are ruled out (five deviations).
 DOUBT = 12.5
-#: Rounds in which documents meet one member of each bucket before the rest is compared whole.
-TURNS = 2
 #: Documents in a block of the final comparison.
-BLOCK = 256
+BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -262,10 +260,10 @@ def near_duplicates(documents: DataFrame, percent: int = 85, plan: SketchPlan =
     spark = documents.sparkSession
     ship_package(spark)
     texts = documents.select("doc_id", "text").withColumn("text_key", text_key())
-    sketched = materialize(
+    sketched = stored(
         texts.mapInArrow(_sketch_batches(plan), "doc_id long, text_key long, n_shingles long, node long, sketch binary")
     )
-    nodes = materialize(
+    nodes = stored(
         sketched.where("node is not null")
         .groupBy("node")
         .agg(
@@ -277,36 +275,31 @@ def near_duplicates(documents: DataFrame, percent: int = 85, plan: SketchPlan =
     band = lambda i: F.xxhash64(F.lit(i), F.substring("sketch", i * plan.rows + 1, plan.rows))
     keys = nodes.select("node", F.explode(F.array(*[band(i) for i in range(plan.bands)])).alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = materialize(keys.join(shared, "bucket").select("bucket", "node", "members"))
+    members = stored(keys.join(shared, "bucket").select("bucket", "node", "members"))
 
     likely = _pair_filter(percent / 100)
     brief = nodes.select("node", "n_shingles", "sketch")
     side = lambda name: brief.select(F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("sketch").alias(f"sketch_{name}"))
-    sets = materialize(_full_sets(members.select("node").distinct(), nodes, texts, plan))
-    links = spark.createDataFrame([], "a long, b long")
-    labels = spark.createDataFrame([], "node long, component long")
-    for turn in range(TURNS):
-        # Every document meets one member of each bucket it shares with another component.
-        opened = _open_buckets(members, labels)
-        order = F.struct(F.xxhash64(F.lit(turn), "node").alias("rank"), "node", "component")
-        leaders = opened.groupBy("bucket").agg(F.min(order).alias("leader"))
-        pairs = (
-            opened.join(leaders, "bucket")
-            .where("component != leader.component")
-            .select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b"))
-            .distinct()
-            .join(side("a"), "a")
-            .join(side("b"), "b")
-            .where(likely("size_a", "size_b", "sketch_a", "sketch_b"))
-            .select("a", "b")
-        )
-        links = materialize(links.unionByName(_confirmed(pairs, sets, percent)))
-        labels = connected_components(links)
+    sets = stored(_full_sets(members.select("node").distinct(), nodes, texts, plan))
+    # Every document meets the first member of each of its buckets.
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("b"))
+    pairs = (
+        members.join(leaders, "bucket")
+        .where("node != b")
+        .select(F.col("node").alias("a"), "b")
+        .distinct()
+        .join(side("a"), "a")
+        .join(side("b"), "b")
+        .where(likely("size_a", "size_b", "sketch_a", "sketch_b"))
+        .select("a", "b")
+    )
+    links = stored(_confirmed(stored(pairs), sets, percent))
+    labels = connected_components(links)
 
-    opened = materialize(_open_buckets(members.where("members > 2"), labels))
+    opened = stored(_open_buckets(members.where("members > 2"), labels))
     first = opened.groupBy("bucket").agg(F.min("node").alias("b"))
     families = connected_components(opened.join(first, "bucket").select(F.col("node").alias("a"), "b"))
-    families = materialize(opened.select("node", "component").distinct().join(families.withColumnRenamed("component", "family"), "node"))
+    families = stored(opened.select("node", "component").distinct().join(families.withColumnRenamed("component", "family"), "node"))
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     groups = F.lit(families.count() // BLOCK + 1)
     dealt = (
@@ -356,7 +349,7 @@ def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     best = found.groupBy("cluster").agg(F.min(rank).alias("best"))
     # Only rows to drop and repeated rows need a mark.
-    marks = materialize(
+    marks = stored(
         found.join(best, "cluster").select("doc_id", "text_key", (rank != F.col("best")).alias("drop"), "count").where("drop or count > 1")
     )
     rows = documents.select(F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("row"), text_key().alias("own_key"))

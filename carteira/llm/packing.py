@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carteira.llm.words import CASED_WORDS, PIECE_BYTES, pieces, split_words
-from carteira.session import materialize, ship_package
+from carteira.llm.stored import stored
+from carteira.session import ship_package
 
 END_OF_DOCUMENT = 1
 GROUP_ROWS = 20_000
@@ -175,7 +176,7 @@ def packed_sequences(documents: DataFrame, tokenizer_json: str, capacity: int =
     with open(tokenizer_json, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    parts = materialize(
+    parts = stored(
         documents.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(_token_batches(definition, capacity), columns)
         .withColumn("serial", F.monotonically_increasing_id())
