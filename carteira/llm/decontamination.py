@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carteira.llm.words import LETTERS_DIGITS, PIECE_BYTES, Words, pieces, split_words
+from carteira.llm.words import LETTERS_DIGITS, Words, pieces, split_words
 from carteira.session import ship_package
 
 #: Characters of benchmark text in one block.
@@ -107,7 +107,7 @@ def _match_batches(block, schema: pa.Schema):
         suffixes = block.value
         for batch in batches:
             found, counts = [], []
-            for piece in pieces(batch.column("text"), 4 * PIECE_BYTES):
+            for piece in pieces(batch.column("text")):
                 words = split_words(piece, LETTERS_DIGITS)
                 found += suffixes.matches(words)
                 counts.append(np.diff(words.spans))

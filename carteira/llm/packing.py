@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carteira.llm.words import CASED_WORDS, PIECE_BYTES, pieces, split_words
+from carteira.llm.words import CASED_WORDS, pieces, split_words
 from carteira.llm.stored import stored
 from carteira.session import ship_package
 
 END_OF_DOCUMENT = 1
 GROUP_ROWS = 20_000
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 #: A word of plain letters, followed by punctuation or not. Longer ones go to the tokenizer whole.
 _PLAIN = re.compile("([a-zà-öø-ÿ]+)([.,!*$%&#|]*)")
 
@@ -63,7 +63,7 @@ class WordEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text; none for a null or a blank one."""
-        for piece in pieces(column, 2 * PIECE_BYTES):
+        for piece in pieces(column):
             words = split_words(piece, CASED_WORDS)
             if len(self.words) > REMEMBERED_WORDS:
                 self.words.clear()

@@ -59,26 +59,29 @@ def learn_lexicon(texts: Iterable[str | None], toxic: Iterable[int]) -> dict[str
     did, so that words of one often copied text don't pass for insults.
     """
     texts, toxic = list(texts), [int(t) == 1 for t in toxic]
-    inside = [_terms(t) for t, bad in zip(texts, toxic, strict=True) if bad]
-    bad = Counter(term for terms in inside for term in terms)
-    least = max(3, len(inside) // 100)
+    insults = [t for t, bad in zip(texts, toxic, strict=True) if bad]
+    bad: Counter[str] = Counter()
+    for text in insults:
+        bad.update(_terms(text))
+    least = max(3, len(insults) // 100)
     candidates = {term for term, n in bad.items() if n >= least}
+    bad = Counter({term: bad[term] for term in candidates})
     good: Counter[str] = Counter()
     for text, is_bad in zip(texts, toxic, strict=True):
         if not is_bad:
             good.update(_terms(text) & candidates)
     candidates = {t for t in candidates if bad[t] >= LEAST_PRECISION * (bad[t] + good[t])}
     where: dict[str, set[int]] = {t: set() for t in candidates}
-    for i, terms in enumerate(inside):
-        for term in terms & candidates:
+    for i, text in enumerate(insults):
+        for term in _terms(text) & candidates:
             where[term].add(i)
     weights: dict[str, float] = {}
-    n_good = len(texts) - len(inside)
+    n_good = len(texts) - len(insults)
     while where:
         best = max(where, key=lambda t: (len(where[t]) - 3 * good[t], -len(t), t))
         if len(where[best]) < least:
             break
-        weights[best] = math.log((bad[best] + 0.5) / (len(inside) + 1)) - math.log((good[best] + 0.5) / (n_good + 1))
+        weights[best] = math.log((bad[best] + 0.5) / (len(insults) + 1)) - math.log((good[best] + 0.5) / (n_good + 1))
         explained = where.pop(best)
         where = {t: rest for t, own in where.items() if len(rest := own - explained) >= least}
     return weights
