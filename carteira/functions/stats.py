@@ -65,48 +65,20 @@ def normal_quantile(p: Column) -> Column:
     )
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the regularized incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def _betai(a: float, b: float, x: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(200)
 
 
 def t_cdf(t: float, df: float) -> float:
-    """Distribution function of Student's t with ``df`` degrees of freedom."""
-    tail = 0.5 * _betai(df / 2.0, 0.5, df / (df + t * t))
-    return 1.0 - tail if t > 0 else tail
+    """Distribution function of Student's t with ``df`` (at least 1) degrees of freedom.
+
+    With t = sqrt(df) * tan(angle) the density becomes a power of the cosine, which is smooth
+    and is integrated from 0 by Gauss-Legendre quadrature. Beyond 40 deviations nothing is left.
+    """
+    half = df / 2.0
+    ratio = 0.5 * math.log(half) - 1 / (8 * half) + 1 / (192 * half**3) if half > 1000 else math.lgamma(half + 0.5) - math.lgamma(half)
+    angle = min(math.atan(abs(t) / math.sqrt(df)), 40 / math.sqrt(df))
+    density = np.exp(ratio - 0.5 * math.log(math.pi) + (df - 1) * np.log(np.cos(angle * (_NODES + 1) / 2)))
+    return 0.5 + math.copysign(min(0.5, float(_WEIGHTS @ density) * angle / 2), t)
 
 
 def t_quantile_value(p: float, df: float) -> float | None:

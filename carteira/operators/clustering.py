@@ -61,6 +61,10 @@ def fit_clusters(
     standardized ``sort_by`` coordinate (ascending)."""
     cols = list(columns)
     moments = population_moments(df, cols)
+    if method == "bisecting":
+        # A cluster is divided by moving its centre in proportion to the centre's length, so
+        # centres must not lie at the origin. Distances and the order of centres stay the same.
+        moments = {c: (m - 10 * s if s else m, s) for c, (m, s) in moments.items()}
     zcols = [f"__z_{c}" for c in cols]
     if method == "kmeans":
         algo = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__zv", predictionCol="__raw_cluster")

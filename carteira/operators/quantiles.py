@@ -64,7 +64,12 @@ def add_buckets(df: DataFrame, specs: dict[str, tuple[Column, Sequence[float]]])
 
     if not specs:
         return df
-    names = list(specs)
+    whole = {n: F.when(specs[n][0].isNotNull(), F.lit(0)).cast("int") for n in specs if not len(specs[n][1])}
+    if whole:
+        df = df.withColumns(whole)
+    names = [n for n in specs if n not in whole]
+    if not names:
+        return df
     inputs = {f"__in_{n}": specs[n][0].cast("double") for n in names}
     staged = df.withColumns(inputs)
     bucketizer = Bucketizer(

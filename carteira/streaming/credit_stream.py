@@ -19,10 +19,11 @@ def run_stream(
     file_glob: str = "credit_records*.parquet", max_files_per_trigger: int | None = None,
 ) -> None:
     model = PipelineModel.load(model_path)
-    reader = spark.readStream.schema(CREDIT_RECORDS).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(CREDIT_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    # Braces make the path a pattern, and a pattern may name a file as well as a folder.
+    stream = reader.parquet(f"{source_dir}/{{{file_glob}}}")
     scored = scorecard.score_with(model, stream).select("index", "data_ref", "score")
     query = (
         scored.writeStream.format("parquet")

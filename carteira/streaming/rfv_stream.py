@@ -37,14 +37,16 @@ def run_stream(
 ) -> SummaryTable:
     """Process every available purchase file, then stop (``availableNow``); call again to resume."""
     summary = SummaryTable(spark, f"{state_root}/summary")
-    reader = spark.readStream.schema(PURCHASES).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(PURCHASES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    # Braces make the path a pattern, and a pattern may name a file as well as a folder.
+    stream = reader.parquet(f"{source_dir}/{{{file_glob}}}")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if summary.merge(batch, f"stream-{batch_id}"):
-            graded_from_summary(summary).write.mode("overwrite").parquet(f"{state_root}/segments")
+        # A batch that was merged before a stop comes again; its grades may not have been written.
+        summary.merge(batch, f"stream-{batch_id}")
+        graded_from_summary(summary).write.mode("overwrite").parquet(f"{state_root}/segments")
 
     query = (
         stream.writeStream.foreachBatch(apply_batch)
