@@ -154,7 +154,8 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, exceptions: Iterable[st
         yield pd.DataFrame({"term": [*weights, None], "weight": [*weights.values(), cut]})
 
     learned = {r.term: r.weight for r in sample.repartition(1).mapInPandas(learn, "term string, weight double").collect()}
-    return learned, learned.pop(None)
+    cut = learned.pop(None, 1.0)  # an empty sample reports nothing
+    return learned, cut
 
 
 def score_toxicity(text, weights: dict[str, float], cut: float, exceptions: Iterable[str] = EXCEPTIONS):
