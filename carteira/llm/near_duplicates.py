@@ -33,8 +33,9 @@ STEP = 1.1
 TOP = 255
 #: Sketch pairs further below the best likelihood than this are ruled out (five deviations).
 DOUBT = 12.5
-#: Documents in a block of the final comparison.
+#: Documents in a block of the final comparison, and shingles of all of them together.
 BLOCK = 1024
+BLOCK_SHINGLES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -135,10 +136,11 @@ def likely_similar(sizes_a, sizes_b, above, below, total: int, similarity: float
     # Registers agree at least as often as the sets overlap: most pairs fail on the count alone.
     least = similarity * total - np.sqrt(2 * DOUBT * total * similarity * (1 - similarity))
     out = (total - above - below >= least) & (np.minimum(sizes_a, sizes_b) >= similarity * np.maximum(sizes_a, sizes_b) - 1e-9)
-    at = np.flatnonzero(out)
-    if len(at):
+    left = np.flatnonzero(out)
+    grid = np.append(np.linspace(0, 1, 26), similarity)
+    for first in range(0, len(left), 1 << 14):  # 27 likelihoods a pair: a few MB at a time
+        at = left[first : first + (1 << 14)]
         a, b, up, down = (np.broadcast_to(x, out.shape)[at].astype(np.float64)[:, None] for x in (sizes_a, sizes_b, above, below))
-        grid = np.append(np.linspace(0, 1, 26), similarity)
         every = log_likelihood(a, b, up, down, total - up - down, grid[None, :])
         out[at] = every[:, grid >= similarity].max(1) >= every.max(1) - DOUBT
     return out
@@ -299,9 +301,15 @@ def near_duplicates(documents: DataFrame, percent: int = 85, plan: SketchPlan =
     opened = stored(_open_buckets(members.where("members > 2"), labels))
     first = opened.groupBy("bucket").agg(F.min("node").alias("b"))
     families = connected_components(opened.join(first, "bucket").select(F.col("node").alias("a"), "b"))
-    families = stored(opened.select("node", "component").distinct().join(families.withColumnRenamed("component", "family"), "node"))
-    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    groups = F.lit(families.count() // BLOCK + 1)
+    families = stored(
+        opened.select("node", "component")
+        .distinct()
+        .join(families.withColumnRenamed("component", "family"), "node")
+        .join(nodes.select("node", "n_shingles"), "node")
+    )
+    n_blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = families.groupBy("family").agg(n_blocks.alias("blocks"))
+    groups = F.lit(families.agg(n_blocks).first()[0] or 1)
     dealt = (
         families.join(sizes, "family")
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
@@ -315,7 +323,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, plan: SketchPlan =
             F.greatest("own", "other").alias("high"),
             F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
         )
-        .join(brief, "node")
+        .join(nodes.select("node", "n_shingles", "sketch"), "node")
         .join(sets, "node")
     )
     found = dealt.groupBy("deal", "low", "high").applyInPandas(_links_in_families(percent), "a long, b long")
