@@ -244,6 +244,42 @@ def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(mixed.where("least != most").select("bucket"), "bucket")
 
 
+def _links_left(opened: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different components that still meet in a bucket.
+
+    Members of buckets that overlap form a family. Its members are compared in blocks of bounded
+    size; small families share a task.
+    """
+    first = opened.groupBy("bucket").agg(F.min("node").alias("b"))
+    families = connected_components(opened.join(first, "bucket").select(F.col("node").alias("a"), "b"))
+    families = stored(
+        opened.select("node", "component")
+        .distinct()
+        .join(families.withColumnRenamed("component", "family"), "node")
+        .join(nodes.select("node", "n_shingles"), "node")
+    )
+    n_blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = families.groupBy("family").agg(n_blocks.alias("blocks"))
+    groups = F.lit(families.agg(n_blocks).first()[0] or 1)
+    dealt = (
+        families.join(sizes, "family")
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            "family",
+            "node",
+            "component",
+            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), groups)).otherwise(F.col("family")).alias("deal"),
+            F.least("own", "other").alias("low"),
+            F.greatest("own", "other").alias("high"),
+            F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
+        )
+        .join(nodes.select("node", "n_shingles", "sketch"), "node")
+        .join(sets, "node")
+    )
+    return dealt.groupBy("deal", "low", "high").applyInPandas(_links_in_families(percent), "a long, b long")
+
+
 def text_key() -> Column:
     """Tells texts of rows that share a doc_id apart."""
     return F.xxhash64("text")
@@ -299,35 +335,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, plan: SketchPlan =
     labels = connected_components(links)
 
     opened = stored(_open_buckets(members.where("members > 2"), labels))
-    first = opened.groupBy("bucket").agg(F.min("node").alias("b"))
-    families = connected_components(opened.join(first, "bucket").select(F.col("node").alias("a"), "b"))
-    families = stored(
-        opened.select("node", "component")
-        .distinct()
-        .join(families.withColumnRenamed("component", "family"), "node")
-        .join(nodes.select("node", "n_shingles"), "node")
-    )
-    n_blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    sizes = families.groupBy("family").agg(n_blocks.alias("blocks"))
-    groups = F.lit(families.agg(n_blocks).first()[0] or 1)
-    dealt = (
-        families.join(sizes, "family")
-        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "family",
-            "node",
-            "component",
-            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), groups)).otherwise(F.col("family")).alias("deal"),
-            F.least("own", "other").alias("low"),
-            F.greatest("own", "other").alias("high"),
-            F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
-        )
-        .join(nodes.select("node", "n_shingles", "sketch"), "node")
-        .join(sets, "node")
-    )
-    found = dealt.groupBy("deal", "low", "high").applyInPandas(_links_in_families(percent), "a long, b long")
-    labels = connected_components(links.unionByName(found))
+    if not opened.isEmpty():
+        labels = connected_components(links.unionByName(_links_left(opened, nodes, sets, percent)))
 
     groups = sketched.drop("sketch").join(labels, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
     smallest = groups.where("cluster is not null").groupBy("cluster").agg(F.min("doc_id").alias("component_id"))
