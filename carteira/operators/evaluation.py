@@ -3,7 +3,7 @@ gains and cut-off tables, calibration and characteristic profiles.
 
 Curves and rank statistics work on the table of distinct scores with their class counts
 (partial aggregation collapses tied scores, so a hot score costs one row), followed by the
-bucketed running sums of ``carteira.operators.ordered``. Nothing is sorted in one task.
+running sums of ``carteira.operators.ordered``. Nothing is sorted in one task.
 """
 
 from __future__ import annotations

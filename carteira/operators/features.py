@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carteira.functions.stats import normal_quantile
-from carteira.operators.quantiles import add_buckets, exact_quantiles, valid_value
+from carteira.operators.quantiles import add_buckets, bucket_expr, exact_quantiles, valid_value
 from carteira.session import materialize
 
 MISSING_TEXT = "missing_value"
@@ -122,43 +122,51 @@ def normal_scores(df: DataFrame, grids: dict[str, list[float] | None], prefix: s
 
 
 def fit_kmeans_1d(
-    df: DataFrame, columns: Sequence[str], k: int = 5, max_iter: int = 300
+    df: DataFrame, columns: Sequence[str], k: int = 5, max_iter: int = 1000
 ) -> dict[str, list[float]]:
     """One-dimensional k-means (Lloyd) per column, all columns in one pass per iteration.
 
-    Starts from evenly spaced exact quantiles, assigns values to the nearest centre with a
-    binary search over the midpoints, and recomputes means until the centres stop moving:
-    at the end every value is nearest its own centre and every centre is the mean of its
-    values. ``k`` is capped by the number of distinct values.
+    Starts from evenly spaced exact quantiles, assigns values to the nearest centre and
+    recomputes means until no value changes its centre: at the end every value is nearest its
+    own centre and every centre is the mean of its values. Repeated values are collapsed first,
+    so an iteration reads each distinct value once. ``k`` is capped by the number of distinct
+    values. Raises an error if values still move after ``max_iter`` iterations.
     """
     cols = list(columns)
-    narrow = materialize(df.select(*[valid_value(df, c).cast("double").alias(c) for c in cols]))
-    distinct = narrow.agg(*[F.count_distinct(c).alias(c) for c in cols]).first()
-    ks = {c: min(k, int(distinct[c])) for c in cols}
+    narrow = df.select(*[valid_value(df, c).cast("double").alias(c) for c in cols])
+    entries = [F.struct(F.lit(c).alias("c"), F.col(f"`{c}`").alias("x")) for c in cols]
+    values = materialize(
+        narrow.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where("x is not null")
+        .groupBy("c", "x").agg(F.count(F.lit(1)).alias("n"))
+    )
+    distinct = {r["c"]: r["count"] for r in values.groupBy("c").count().collect()}
     starts = exact_quantiles(narrow, cols, [(i + 0.5) / k for i in range(k)])
     centres: dict[str, list[float]] = {}
     for c in cols:
-        init = sorted(set(v for v in starts[c] if v is not None))
-        if len(init) < ks[c]:
-            vals = [r[0] for r in narrow.select(c).where(F.col(c).isNotNull()).distinct().orderBy(c).limit(ks[c]).collect()]
-            init = sorted(set(init) | set(vals))[: ks[c]]
+        wanted = min(k, distinct.get(c, 0))
+        init = sorted({v for v in starts[c] if v is not None})
+        if len(init) < wanted:
+            least = [r["x"] for r in values.where(F.col("c") == c).orderBy("x").limit(k).collect()]
+            init = sorted([*init, *[v for v in least if v not in init][: wanted - len(init)]])
         centres[c] = init
+    sizes = None
     for _ in range(max_iter):
-        specs = {f"__kb_{c}": (F.col(c), midpoints(centres[c])) for c in cols if centres[c]}
-        staged = add_buckets(narrow, specs)
-        entries = [F.struct(F.lit(c).alias("c"), F.col(f"__kb_{c}").alias("b"), F.col(c).alias("x")) for c in cols if centres[c]]
+        nearest = F.coalesce(*[F.when(F.col("c") == c, bucket_expr(F.col("x"), midpoints(m))) for c, m in centres.items() if m], F.lit(0))
         rows = (
-            staged.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(F.col("x").isNotNull())
-            .groupBy("c", "b").agg(F.avg("x").alias("m")).collect()
+            values.groupBy("c", nearest.alias("b"))
+            .agg(F.sum("n").alias("n"), (F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("mean"))
+            .collect()
         )
-        new = {c: list(v) for c, v in centres.items()}
+        # Centres divide the line into intervals: equal sizes mean that no value has moved.
+        now = {(r["c"], r["b"]): r["n"] for r in rows}
+        if now == sizes:
+            return centres
+        sizes = now
+        centres = {c: list(m) for c, m in centres.items()}
         for r in rows:
-            new[r["c"]][r["b"]] = r["m"]
-        new = {c: sorted(v) for c, v in new.items()}
-        if new == centres:
-            break
-        centres = new
-    return centres
+            centres[r["c"]][r["b"]] = r["mean"]
+        centres = {c: sorted(m) for c, m in centres.items()}
+    raise RuntimeError(f"k-means has not settled after {max_iter} iterations")
 
 
 def midpoints(centres: Sequence[float]) -> list[float]:

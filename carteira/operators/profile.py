@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from carteira.operators.quantiles import exact_quantiles, valid_value
 
-MAX_DUMMY_LEVELS = 10_000
-
 
 def _stack(row: DataFrame, entries) -> DataFrame:
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
@@ -72,21 +70,14 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _stack(row, entries)
 
 
-def distinct_levels(df: DataFrame, columns: Sequence[str], limit: int = MAX_DUMMY_LEVELS) -> dict[str, list[str]]:
-    """Distinct non-null levels per column, gathered as one bounded result.
-
-    Raises when a column has more than ``limit`` levels: one-hot columns for an unbounded
-    key are not a table a data team should build.
-    """
+def distinct_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Distinct non-null levels per column. Each becomes a column, so they have to fit a schema."""
     entries = [F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns]
     levels = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(F.col("v").isNotNull()).distinct()
-    rows = levels.limit(limit * len(columns) + 1).collect()
+    rows = levels.collect()
     out: dict[str, list[str]] = {c: [] for c in columns}
     for r in rows:
         out[r["c"]].append(r["v"])
-    for c, vs in out.items():
-        if len(vs) > limit:
-            raise ValueError(f"column {c} has more than {limit} levels")
     return out
 
 

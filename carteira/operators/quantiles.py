@@ -25,7 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BUCKETS = 128
+MIN_BUCKETS = 128
+
+
+def bucket_count(df: DataFrame) -> int:
+    """Range buckets for a table: they grow in number with ``spark.sql.shuffle.partitions``."""
+    return max(MIN_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def valid_value(df: DataFrame, name: str) -> Column:
@@ -108,7 +113,7 @@ def select_ranks(
     df: DataFrame,
     columns: Sequence[str],
     ranks_for: "callable",
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> tuple[dict[str, int], dict[str, dict[int, tuple]]]:
     """Values at given 0-based ranks (ascending, missing values ignored) of several columns.
 
@@ -121,14 +126,16 @@ def select_ranks(
         return {}, {}
     integral = all(_is_integral(df.schema[c].dataType) for c in columns)
     vtype = T.LongType() if integral else T.DoubleType()
+    n_buckets = n_buckets or bucket_count(df)
     probs = [i / n_buckets for i in range(1, n_buckets)]
+    accuracy = max(10_000, 20 * n_buckets)
     values = {c: valid_value(df, c).cast(vtype) for c in columns}
 
     # Pass 1: counts and approximate boundaries.
     aggs = []
     for i, c in enumerate(columns):
         aggs.append(F.count(values[c]).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(values[c].cast("double"), probs, 10000).alias(f"b{i}"))
+        aggs.append(F.percentile_approx(values[c].cast("double"), probs, accuracy).alias(f"b{i}"))
     row = df.agg(*aggs).first()
     counts = {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
     splits = {c: boundary_splits(row[f"b{i}"]) for i, c in enumerate(columns)}
@@ -210,7 +217,7 @@ def select_ranks(
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float], n_buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], n_buckets: int | None = None
 ) -> dict[str, list[float | None]]:
     """Quantiles with linear interpolation between order statistics at ``(n - 1) * q``.
 
@@ -243,7 +250,7 @@ def exact_quantiles(
 
 
 def quantile_edges(
-    df: DataFrame, columns: Sequence[str], n_bins: int = 5, n_buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, columns: Sequence[str], n_bins: int = 5, n_buckets: int | None = None
 ) -> dict[str, list[float] | None]:
     """Equal-frequency bin edges: quantiles 0, 1/n, ..., 1, repeated edges kept once.
 

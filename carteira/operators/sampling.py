@@ -2,13 +2,15 @@
 
 Every row gets a 64-bit hash of the seed and all of its values. A sample of n rows is the
 n smallest hashes, selected with the bucketed rank search of ``quantiles.select_ranks``
-and then a plain filter, so the table is never shuffled. Splits need every row's rank and
-use the bucketed running position of ``ordered.running_totals``. Rows with equal hashes
+and then a plain filter, so the table is never shuffled. Splits of a whole table compare
+each hash with the hashes at the parts' borders in the same way. Splits within groups and
+folds need every row's rank and use the running position of ``ordered.running_totals``. Rows with equal hashes
 are exact copies, which are interchangeable.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -63,17 +65,24 @@ def split_exact(
     ``split_fractions``) restart per group.
     """
     hashed = df.withColumn(HASH, row_hash(df, seed))
+    ends = list(itertools.accumulate(size for _, size in parts if size >= 0))
+    rest = [name for name, size in parts if size < 0]
+    names = [name for name, size in parts if size >= 0]
+    if not stratify_by:
+        counts, found = select_ranks(hashed, [HASH], lambda _c, _n: ends)
+        # A border between exact copies can't be told by their hash; those need ranks.
+        if all(end >= counts[HASH] or found[HASH][end][1] == end for end in ends):
+            inside = [F.lit(True) if end >= counts[HASH] else F.col(HASH) < F.lit(found[HASH][end][0]) for end in ends]
+            return hashed.withColumn(label, _first_match(names, inside, rest)).drop(HASH)
     ranked = running_totals(hashed, [HASH, *df.columns], partition_by=stratify_by, position="__pos")
-    expr = None
-    start = 0
-    for name, size in parts:
-        if size < 0:
-            cond = F.col("__pos") >= F.lit(start)
-        else:
-            cond = (F.col("__pos") >= F.lit(start)) & (F.col("__pos") < F.lit(start + size))
-            start += size
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return ranked.withColumn(label, expr).drop("__pos", HASH)
+    inside = [F.col("__pos") < F.lit(end) for end in ends]
+    return ranked.withColumn(label, _first_match(names, inside, rest)).drop("__pos", HASH)
+
+
+def _first_match(names: Sequence[str], conditions: Sequence[Column], rest: Sequence[str]) -> Column:
+    """The first name whose condition holds, else the name of the rest if there is one."""
+    matches = [F.when(c, F.lit(n)) for n, c in zip(names, conditions, strict=True)]
+    return F.coalesce(*matches, F.lit(rest[0] if rest else None).cast("string"))
 
 
 def split_fractions(

@@ -22,7 +22,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 1000
 LABEL = "mau"
 
 # The five income types, and the merge of the two sparse ones.
@@ -111,21 +110,19 @@ class ScorecardSpec:
 
 
 def fitted_levels(prepared: DataFrame, variables: Sequence[str]) -> dict[str, list[str]]:
-    """Sorted distinct levels of the string variables (a bounded list per variable)."""
+    """Sorted distinct levels of the string variables (each gives a term of the model)."""
     strings = [v for v in variables if prepared.schema[v].dataType.simpleString() == "string"]
     if not strings:
         return {}
     entries = [F.struct(F.lit(v).alias("v"), F.col(v).alias("level")) for v in strings]
     rows = (
         prepared.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-        .where(F.col("level").isNotNull()).distinct().limit(MAX_LEVELS * len(strings) + 1).collect()
+        .where(F.col("level").isNotNull()).distinct().collect()
     )
     levels: dict[str, list[str]] = {v: [] for v in strings}
     for r in rows:
         levels[r["v"]].append(r["level"])
     for v in strings:
-        if len(levels[v]) > MAX_LEVELS:
-            raise ValueError(f"{v} has more than {MAX_LEVELS} levels")
         levels[v].sort()
     return levels
 
@@ -197,7 +194,13 @@ def fit(
             ),
         ]
     )
-    model = pipeline.fit(train)
+    # The solver reads the rows once per iteration.
+    used = [c for c in train.columns if c in {*variables, "renda", "__label"}]
+    train = train.select(*used).persist()
+    try:
+        model = pipeline.fit(train)
+    finally:
+        train.unpersist()
     rows = model.stages[-1].summary.numInstances
     return FittedScorecard(spec, model, int(rows))
 
