@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carteira.session import ship_package
+from carteira.llm.stored import prepare_workers
+
 
 PART = "struct<type:string,text:string,ref:string,width:int,height:int,seconds:double,pages:int>"
 #: Pixels at the side of an image patch, patches merged per side, and tokens per second and page.
@@ -135,7 +136,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` over all text under the loss mask, and ``formatted_chars``.
     Turns with the same number follow each other in the order of role and text.
     """
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     return (
         format_turns(turns.withColumn("conv_id", F.col("conv_id").cast("long")))
         .repartition("conv_id")

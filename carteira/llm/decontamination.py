@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carteira.llm.stored import prepare_workers
 from carteira.llm.words import LETTERS_DIGITS, Words, pieces, split_words
-from carteira.session import ship_package
 
 #: Characters of benchmark text in one block.
 BLOCK_CHARS = 16_000_000
@@ -143,7 +143,7 @@ def verbatim_matches(documents: DataFrame, benchmark: DataFrame, window: int = 1
     from pyspark.sql.pandas.types import to_arrow_schema
 
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     schema = T.StructType(
         [
             T.StructField("row", documents.schema),

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carteira.llm.url_filters import canonical
-from carteira.llm.stored import stored
-from carteira.session import ship_package
+from carteira.llm.stored import prepare_workers, stored
 
 #: A path wins if it holds at least this share of its host's text.
 WINNING_SHARE = 0.2
@@ -139,7 +138,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     for a page without text. Pages without a host vote together. Markup that never closes is
     taken to run to the end of the page.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     hosted = pages.select("page_id", "url", "html", canonical(F.col("url"))[0].alias("host"))
     votes = (
         hosted.select("host", F.explode(_shares("html")).alias("vote"))

@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from carteira.llm.graph import connected_components
 from carteira.llm.words import BLANK_SEPARATED, mix, pieces, runs, split_words
-from carteira.llm.stored import stored
-from carteira.session import ship_package
+from carteira.llm.stored import prepare_workers, stored
 
 #: Steps of the exponential scale: each register value stands for hashes 10% smaller.
 STEP = 1.1
@@ -296,7 +295,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, plan: SketchPlan =
     the smallest id of its group if there is one, and is never kept.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = documents.select("doc_id", "text").withColumn("text_key", text_key())
     sketched = stored(
         texts.mapInArrow(_sketch_batches(plan), "doc_id long, text_key long, n_shingles long, node long, sketch binary")

@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carteira.llm.words import CASED_WORDS, pieces, split_words
-from carteira.llm.stored import stored
-from carteira.session import ship_package
+from carteira.llm.stored import prepare_workers, stored
 
 END_OF_DOCUMENT = 1
 GROUP_ROWS = 20_000
@@ -172,7 +171,7 @@ def packed_sequences(documents: DataFrame, tokenizer_json: str, capacity: int =
     are packed as often as they occur.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with open(tokenizer_json, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"

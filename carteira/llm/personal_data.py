@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carteira.session import ship_package
+from carteira.llm.stored import prepare_workers
+
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -161,7 +162,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     of start, kind and end in code points, ordered by start and then kind, without and with the
     strings that the classifier accepts. A null or empty text has none.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     row = F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("row")
     texts = documents.select(F.col("text").cast("string").alias("text"))
     judged = texts.select(F.explode(_scan("text")["judged"]).alias("s"))

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carteira.llm.stored import prepare_workers
 from carteira.llm.words import CASED_WORDS, LINES, Piece, pieces, runs, split_words
-from carteira.session import ship_package
 
 WINDOW = 8
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -87,7 +87,7 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
     ``documents`` needs ``doc_id`` and ``text``. Returns ``doc_id``, the measurements and
     ``failures``, a long with a bit for each failed rule. A null text has no words or lines.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     schema = "doc_id long, " + ", ".join(f"{name} long" for name in _MEASURES)
     measured = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_measure_batches, schema)
     bits = [F.when(F.expr(rule), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, rule in enumerate(RULES.values())]

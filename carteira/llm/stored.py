@@ -1,10 +1,23 @@
-"""Intermediate tables in the shared work folder."""
+"""Intermediate tables in the shared work folder, and what tasks on texts need."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from carteira.session import work_dir
+from carteira.session import ship_package, work_dir
+
+#: Bytes of a batch of rows that a Python worker gets at once.
+BATCH_BYTES = 4 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this package and small batches.
+
+    By default a batch holds up to 10,000 rows, whatever the length of their texts. The session
+    keeps the smaller size in bytes, which changes no result.
+    """
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def stored(table: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carteira.llm.labels import held_out
-from carteira.session import ship_package
+from carteira.llm.stored import prepare_workers
 
 #: Lookalikes of Latin letters in Cyrillic and Greek, and digits and signs used as letters.
 LOOKALIKES = {
@@ -135,7 +135,7 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, exceptions: Iterable[st
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either don't count. Without
     toxic examples the lexicon is empty and no text scores above 0.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     exceptions = tuple(exceptions)
     chosen = (
         labels.where("doc_id is not null and toxic is not null")

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carteira.llm.stored import prepare_workers
 from carteira.llm.words import pieces
-from carteira.session import ship_package
 
 #: Host and path rules, the longest that fits decides. A host stands for its subdomains too.
 SITE_RULES = {
@@ -98,7 +98,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = SITE_RULES, blocked: It
     The longest site rule that fits gives the verdict. Without one ``rule`` is null, and the URL
     is blocked if any pattern in ``blocked`` covers it, else allowed. A null URL is allowed.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     names = sorted(rules, key=lambda r: (-len(r), r))
     patterns = [p for rule in names for p in (f"{rule}**", f"*.{rule}**")] + list(blocked)
 
