@@ -50,7 +50,7 @@ class FittedClusters:
         return out.drop(*[c for c in out.columns if c.startswith("__")])
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
+        self.model.write().save(path)
 
 
 def fit_clusters(

@@ -167,7 +167,7 @@ class FittedScorecard:
         return out.drop(*helpers)
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
+        self.model.write().save(path)
 
 
 def fit(

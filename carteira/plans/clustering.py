@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carteira.functions.stats import t_quantile
 from carteira.operators import clustering
 from carteira.plans.sessions import NAVIGATION, PAGE_METRICS
 from carteira.session import work_dir
@@ -26,7 +27,7 @@ def kmeans_assignments(spark: SparkSession, tables_dir: str, save: bool = False)
     rows = clustering_input(spark, tables_dir)
     fitted = clustering.fit_clusters(rows, NAVIGATION, 3, SORT_BY, "kmeans")
     if save:
-        fitted.save(work_dir(spark, "session_kmeans"))
+        fitted.save(f"{work_dir(spark, 'session_kmeans')}/model")
     return fitted.assign(rows)
 
 
@@ -60,6 +61,17 @@ def session_cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("purchase_rate", F.col("purchases") / F.col("sessions"))
 
 
+def cluster_purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session clusters from the likeliest to the least likely to buy, with the 95% interval of each rate."""
+    n, rate = F.col("sessions"), F.col("purchase_rate")
+    half = t_quantile(F.lit(0.975), n - 1) * F.sqrt(rate * (1 - rate) / n)
+    place = F.row_number().over(Window.orderBy(rate.desc(), "cluster"))  # a row per cluster
+    return session_cluster_report(spark, tables_dir).select(
+        place.cast("int").alias("rank"), "cluster", "sessions", "purchases", "purchase_rate",
+        (rate - half).alias("ci_lower"), (rate + half).alias("ci_upper"),
+    )
+
+
 def pca_project(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Sessions projected on the first five principal components of ten measures."""
     measures = NAVIGATION + PAGE_METRICS

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carteira.functions.dates import month_start
 from carteira.session import work_dir
-from carteira.sources import tables
+from carteira.sources import files, tables
 from carteira.sources.schemas import PURCHASES
 
 LINE_KEY = ["ID_cliente", "CodigoCompra", "DiaCompra", "ValorTotal"]
@@ -74,8 +74,8 @@ def run_validated_load(spark: SparkSession, input_path: str, clean_path: str, qu
     """
     raw = spark.read.schema(PURCHASES).parquet(input_path)
     clean, rejected = validate(raw)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
-    clean.write.mode("overwrite").partitionBy("compra_mes").parquet(clean_path)
+    rejected.write.parquet(quarantine_path)
+    files.write_partitioned(clean, clean_path, "compra_mes")
     back = spark.read.parquet(clean_path)
     return back.select(*LINE_KEY, "ingested_at", F.col("compra_mes").cast("date").alias("compra_mes"))
 

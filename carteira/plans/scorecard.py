@@ -51,7 +51,7 @@ def fit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the five-term scorecard, save it with its preparation, and report coefficients."""
     df = tables.credit_records(spark, tables_dir)
     model, _ = fit_development(df)
-    model.save(work_dir(spark, "scorecard_model"))
+    model.save(f"{work_dir(spark, 'scorecard_model')}/model")
     return model.coefficients()
 
 
