@@ -62,7 +62,7 @@ class WordEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text; none for a null or a blank one."""
-        for piece in pieces(column):
+        for piece in pieces(column, 1 << 20):  # a word is looked up once for each piece
             words = split_words(piece, CASED_WORDS)
             if len(self.words) > REMEMBERED_WORDS:
                 self.words.clear()

@@ -14,9 +14,11 @@ def prepare_workers(spark: SparkSession) -> None:
     """Give Python workers this package and small batches.
 
     By default a batch holds up to 10,000 rows, whatever the length of their texts. The session
-    keeps the smaller size in bytes, which changes no result.
+    keeps the smaller size in bytes, which changes no result. Workers outlive their tasks; a
+    fixed threshold makes them return the memory of large arrays as soon as these are freed.
     """
     ship_package(spark)
+    spark.sparkContext.environment.setdefault("MALLOC_MMAP_THRESHOLD_", str(1 << 20))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
