@@ -355,13 +355,13 @@ def document_groups(spark, tables_dir: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
-def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, percent: int = 85, plan: SketchPlan = SketchPlan()) -> DataFrame:
     """Keep one document of each near-duplicate group, with all its columns.
 
     The smallest doc_id stays; a null one only where the group has no other. Of rows that repeat
     both id and text one stays. Documents without words are in no group and all stay.
     """
-    found = near_duplicates(documents, percent).where("cluster is not null").groupBy("cluster", "doc_id", "text_key").count()
+    found = near_duplicates(documents, percent, plan).where("cluster is not null").groupBy("cluster", "doc_id", "text_key").count()
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     best = found.groupBy("cluster").agg(F.min(rank).alias("best"))
     # Only rows to drop and repeated rows need a mark.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carteira.llm.decontamination import verbatim_matches
 from carteira.llm.labels import held_out
-from carteira.llm.near_duplicates import drop_near_duplicates
+from carteira.llm.near_duplicates import SketchPlan, drop_near_duplicates
 from carteira.llm.packing import packed_sequences
 from carteira.llm.personal_data import mask_personal_data
 from carteira.llm.toxicity import fit_lexicon, score_toxicity
@@ -29,8 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group whose runs of five words overlap by 80%."""
+    return drop_near_duplicates(docs, percent=80, plan=SketchPlan(shingle=5))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from carteira.llm import chat, decontamination, html_text, packing, personal_data, quality, quality_rules, toxicity, url_filters
 from carteira.llm.graph import connected_components
 from carteira.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -64,6 +65,13 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(documents(spark, ODD).limit(0)).count() == 0
 
 
+def test_corpus_drops_copies_cut_to_four_fifths(spark):
+    texts = [" ".join(WORDS[:200]), " ".join(WORDS[:165]), " ".join(WORDS[:150])]
+    kept = [r["doc_id"] for r in corpus_pipeline.drop_copies(spark, documents(spark, [texts[0], texts[1]]), "").collect()]
+    assert kept == [0]
+    assert corpus_pipeline.drop_copies(spark, documents(spark, [texts[0], texts[2]]), "").count() == 2
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
