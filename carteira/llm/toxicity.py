@@ -1,6 +1,6 @@
 """Toxicity from a weighted lexicon that is learned from labelled documents.
 
-Texts are folded first: A-Z lower-cased, letters of other scripts that look like Latin ones and
+Texts are folded first: all letters lower-cased, letters of other scripts that look like Latin ones and
 digits written for letters replaced, everything else a blank. An Aho-Corasick automaton then
 finds all terms in one pass. A term is a whole word or the opening of words. Terms inside an
 exception phrase don't count. The weights found, over the logarithm of the text's length, give
@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from carteira.llm.labels import held_out
 from carteira.llm.stored import prepare_workers
 
-#: Lookalikes of Latin letters in Cyrillic and Greek, and digits and signs used as letters.
+#: Lookalikes of Latin letters in Cyrillic and Greek, some only as capitals, and digits and signs used as letters.
 LOOKALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "х": "x", "у": "y", "і": "i", "ј": "j", "ѕ": "s", "һ": "h",
+    "в": "b", "к": "k", "м": "m", "н": "h", "т": "t",
     "α": "a", "ε": "e", "ο": "o", "ι": "i", "ν": "v", "ρ": "p", "τ": "t", "υ": "u", "κ": "k",
+    "β": "b", "ζ": "z", "η": "h", "μ": "m", "χ": "x",
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a",
 }
 #: Harmless phrases that contain words common in insults.
@@ -34,19 +36,19 @@ TRAINING_ROWS = 8_000
 LONGEST_STEM = 8
 LEAST_PRECISION = 0.8
 
-_FOLD = str.maketrans({chr(c): " " for c in range(128) if not chr(c).isalpha()} | {chr(c): chr(c + 32) for c in range(65, 91)} | LOOKALIKES)
+_FOLD = str.maketrans({chr(c): " " for c in range(128) if not chr(c).isalpha()} | LOOKALIKES)
 _WORD = re.compile(r"[^\W\d_]{4,}")
 
 
 def fold(text: str | None) -> str:
     """Words in lower case with lookalikes resolved, a blank before and after each."""
-    return f" {(text or '').translate(_FOLD)} "
+    return f" {(text or '').lower().translate(_FOLD)} "
 
 
 def _terms(text: str | None) -> set[str]:
     """Whole words and word openings, each after a blank."""
     out = set()
-    for word in set(_WORD.findall(fold(text).lower())):
+    for word in set(_WORD.findall(fold(text))):
         out.update(f" {word[:k]}" for k in range(4, min(len(word), LONGEST_STEM) + 1))
         out.add(f" {word} ")
     return out

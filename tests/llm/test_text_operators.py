@@ -121,6 +121,16 @@ def test_toxicity_is_learned_and_excused(spark):
     assert toxicity.fit_lexicon(documents(spark, clean), labels.limit(0))[0] == {}
 
 
+def test_toxic_terms_match_in_capitals():
+    # Made-up insults: one with an accent, one in Cyrillic, one to be disguised by Cyrillic capitals.
+    insults = ["grÉmlok", "Дурлыга", "mobkint"]
+    texts = [f"{w} {insult}" for insult in insults for w in WORDS[:5]] + [f"{w} tea" for w in WORDS[:40]]
+    lexicon = toxicity.Lexicon(toxicity.learn_lexicon(texts, [1] * 15 + [0] * 40), ())
+    for text in ("GRÉMLOK", "ДУРЛЫГА", "M\u041eBKINT", "\u041cO\u0412\u041aIN\u0422"):
+        assert lexicon.strength(text) > 0, text
+    assert lexicon.strength("TEA") == 0
+
+
 def test_quality_ranks_held_out_documents(spark):
     good = [" ".join(WORDS[i : i + 40]) for i in range(60)]
     poor = [" ".join([f"{WORDS[i]}###"] * 40) for i in range(60)]
