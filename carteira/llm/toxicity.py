@@ -134,8 +134,9 @@ def best_cut(strengths: Iterable[float], toxic: Iterable[int]) -> float:
 def fit_lexicon(documents: DataFrame, labels: DataFrame, exceptions: Iterable[str] = EXCEPTIONS) -> tuple[dict[str, float], float]:
     """Learn terms and the cut from at most ``TRAINING_ROWS`` labelled documents, in one task.
 
-    ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either don't count. Without
-    toxic examples the lexicon is empty and no text scores above 0.
+    ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either don't count. Of documents
+    that share a doc_id one is used. Without toxic examples the lexicon is empty and no text
+    scores above 0.
     """
     prepare_workers(documents.sparkSession)
     exceptions = tuple(exceptions)
@@ -146,7 +147,13 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, exceptions: Iterable[st
         .orderBy(F.xxhash64("doc_id"))
         .limit(TRAINING_ROWS)
     )
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    sample = (
+        documents.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id")
+        .agg(F.min("text").alias("text"), F.first("toxic").alias("toxic"))
+        .select("text", "toxic")
+    )
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *batches])

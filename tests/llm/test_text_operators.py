@@ -121,6 +121,13 @@ def test_toxicity_is_learned_and_excused(spark):
     assert toxicity.fit_lexicon(documents(spark, clean), labels.limit(0))[0] == {}
 
 
+def test_toxicity_learns_from_one_text_per_id(spark):
+    # A made-up insult in three rows of one id is one example, too few for a term.
+    rows = [(0, f"{w} grumblefink") for w in WORDS[:3]] + [(i, f"{w} tea") for i, w in enumerate(WORDS[:20], 1)]
+    labels = spark.createDataFrame([(i, int(i == 0)) for i in range(21)], "doc_id long, toxic int")
+    assert toxicity.fit_lexicon(spark.createDataFrame(rows, "doc_id long, text string"), labels)[0] == {}
+
+
 def test_toxic_terms_match_in_capitals():
     # Made-up insults: one with an accent, one in Cyrillic, one to be disguised by Cyrillic capitals.
     insults = ["grÉmlok", "Дурлыга", "mobkint"]
