@@ -1,15 +1,16 @@
 """Main text of web pages by containers that the pages of a host agree on.
 
-Each page scores its containers by the text that lies in them outside menus, notices and the like.
-A container is named by its generalised path: tags with their classes, numbers left out. The
-scores add up per host, so that a host's pages outvote an odd one. A second pass takes from each
-page the text inside the winning paths. A page without any of them falls back to its own best.
+Text in menus, notices and the like doesn't count. Each page votes for the innermost container
+that holds nearly all other text, with the heading and lead above it. A container is named by its
+generalised path: tags with their classes, numbers left out. A second pass takes from each page
+the text inside the path with the most votes of its host, so that a host's pages outvote an odd
+one. A page with more than a little text outside the winning paths keeps its own choice.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pandas as pd
@@ -20,8 +21,10 @@ from pyspark.sql import types as T
 from carteira.llm.url_filters import canonical
 from carteira.llm.stored import prepare_workers, stored
 
-#: A path wins if it holds at least this share of its host's text.
+#: A path wins with at least this share of its host's votes.
 WINNING_SHARE = 0.2
+#: The share of a page's text that its article's container holds at least.
+NEARLY_ALL = 0.9
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -45,18 +48,18 @@ _SIDE_WORDS = frozenset(
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
 
-def text_runs(html: str | None) -> Iterator[tuple[str, bool, str]]:
-    """Text in page order: the path of its container, whether it is beside the article, and the text.
+def text_runs(html: str | None) -> Iterator[tuple[str, bool, str, bool]]:
+    """Text in page order: its container's path, whether it is beside the article, the text, whether it is in a main heading.
 
     Blocks are set apart by blanks; references are decoded.
     """
     html = html or ""
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[tuple[str, str, bool, bool]] = []
     done = 0
 
-    def run(end: int) -> tuple[str, bool, str]:
+    def run(end: int) -> tuple[str, bool, str, bool]:
         path, side = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-        return path, side, unescape(html[done:end])
+        return path, side, unescape(html[done:end]), bool(stack) and stack[-1][3]
 
     for token in _TOKEN.finditer(html):
         if token.start() > done:
@@ -67,7 +70,7 @@ def text_runs(html: str | None) -> Iterator[tuple[str, bool, str]]:
             continue
         path, side = (stack[-1][1], stack[-1][2]) if stack else ("", False)
         if tag not in _INLINE:
-            yield path, side, " "
+            yield path, side, " ", False
         if token["close"]:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == tag:
@@ -82,53 +85,62 @@ def text_runs(html: str | None) -> Iterator[tuple[str, bool, str]]:
             names = [(k.lower(), a or b or c) for k, a, b, c in _CLASS.findall(token["attributes"])] if token["attributes"] else []
             words = {w for _, value in names for w in re.split(r"[^a-z]+", value.lower())}
             if tag in _CONTAINERS:
-                classes = sorted({re.sub(r"[\d_-]+", "", c).lower() for k, value in names if k == "class" for c in value.split()} - {""})
+                classes = sorted({re.sub(r"[\d_/-]+", "", c).lower() for k, value in names if k == "class" for c in value.split()} - {""})
                 path = f"{path}/{'.'.join([tag, *classes])}"
-            stack.append((tag, path, side or tag in _SIDE_TAGS or (tag != "body" and not words.isdisjoint(_SIDE_WORDS))))
+            heading = tag == "h1" or (tag not in _CONTAINERS and bool(stack) and stack[-1][3])
+            stack.append((tag, path, side or tag in _SIDE_TAGS or (tag != "body" and not words.isdisjoint(_SIDE_WORDS)), heading))
     if done < len(html):
         yield run(len(html))
 
 
-def container_shares(html: str | None) -> dict[str, float]:
-    """For each container path the share of the page's text directly in it, sides left out."""
-    sizes: dict[str, int] = {}
-    for path, side, text in text_runs(html):
-        if not side and path and (size := len(text.strip())):
-            sizes[path] = sizes.get(path, 0) + size
-    total = sum(sizes.values())
-    return {path: size / total for path, size in sizes.items()}
+def article_path(runs: list[tuple[str, bool, str, bool]], winners: Iterable[str] = ()) -> str:
+    """The container of a page's article; an empty path stands for the whole page.
 
-
-def main_text(html: str | None, paths: list[str]) -> str:
-    """Text inside the given container paths, single blanks between words."""
-    inside = lambda path: any(path == p or path.startswith(f"{p}/") for p in paths)
-    known: dict[str, bool] = {}
-    parts = []
-    for path, side, text in text_runs(html):
-        if path not in known:
-            known[path] = inside(path)
-        if known[path] and not side:
-            parts.append(text)
-    return " ".join("".join(parts).split())
-
-
-_SHARES = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("share", T.DoubleType())]))
+    That is the first of ``winners`` that holds nearly all text, or else the innermost such
+    container. Containers around it are taken instead if they are an article or have text of
+    their own; the body only if it has the main heading.
+    """
+    own: dict[str, int] = {}
+    headed = set()
+    for path, side, text, heading in runs:
+        if not side and (size := len(text.strip())):
+            own[path] = own.get(path, 0) + size
+            if heading:
+                headed.add(path)
+    held = {"": own.get("", 0)}
+    for path in own:
+        while path not in held:
+            held[path] = own.get(path, 0)
+            path = path.rpartition("/")[0]
+    for path in sorted(held, key=len, reverse=True)[:-1]:
+        held[path.rpartition("/")[0]] += held[path]
+    least = NEARLY_ALL * sum(own.values())
+    full = [path for path, size in held.items() if size >= least]
+    best = next((path for path in winners if path in full), max(full, key=len, default=""))
+    around = best
+    while around:
+        around = around.rpartition("/")[0]
+        tag = around.rpartition("/")[2].partition(".")[0]
+        if around in headed or tag == "article" or (around in own and tag not in ("", "body")):
+            best = around
+    return best
+
+
+def main_text(html: str | None, winners: Iterable[str] = ()) -> str:
+    """Text of the article, single blanks between words."""
+    runs = list(text_runs(html))
+    best = article_path(runs, winners)
+    return " ".join("".join(text for path, side, text, _ in runs if not side and f"{path}/".startswith(f"{best}/")).split())
 
 
-@F.pandas_udf(_SHARES)
-def _shares(pages: pd.Series) -> pd.Series:
-    return pages.map(lambda html: [{"path": p, "share": s} for p, s in container_shares(html).items()], na_action=None)
+@F.pandas_udf(T.StringType())
+def _vote(pages: pd.Series) -> pd.Series:
+    return pages.map(lambda html: article_path(list(text_runs(html))) or None, na_action="ignore")
 
 
 @F.pandas_udf(T.StringType())
-def _main_text(pages: pd.Series, paths: pd.Series) -> pd.Series:
-    def extract(html: str | None, winners) -> str:
-        text = main_text(html, list(winners)) if winners is not None else ""
-        if not text and (own := container_shares(html)):
-            text = main_text(html, [max(own, key=own.get)])
-        return text or " ".join("".join(t for _, side, t in text_runs(html) if not side).split())
-
-    return pd.Series([extract(*page) for page in zip(pages, paths, strict=True)], dtype=object)
+def _main_text(pages: pd.Series, winners: pd.Series) -> pd.Series:
+    return pd.Series([main_text(html, () if paths is None else paths) for html, paths in zip(pages, winners, strict=True)], dtype=object)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -140,14 +152,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     prepare_workers(pages.sparkSession)
     hosted = pages.select("page_id", "url", "html", canonical(F.col("url"))[0].alias("host"))
-    votes = (
-        hosted.select("host", F.explode(_shares("html")).alias("vote"))
-        .groupBy("host", "vote.path")
-        .agg(F.sum("vote.share").alias("share"))
-    )
-    total = votes.groupBy("host").agg(F.sum("share").alias("total"))
+    votes = hosted.select("host", _vote("html").alias("path")).groupBy("host", "path").agg(F.count("path").alias("votes"))
+    total = votes.groupBy("host").agg(F.sum("votes").alias("total"))
+    vote = F.struct((-F.col("votes")).alias("rank"), F.length("path").alias("size"), "path")
+    ranked = F.array_sort(F.collect_list(F.when(F.col("votes") > 0, vote)))
     winners = stored(
-        votes.join(total, "host").where(F.col("share") >= WINNING_SHARE * F.col("total")).groupBy("host").agg(F.collect_list("path").alias("paths"))
+        votes.join(total, "host").where(F.col("votes") >= WINNING_SHARE * F.col("total")).groupBy("host").agg(ranked["path"].alias("paths"))
     )
     return hosted.join(winners, "host", "left").select("page_id", "url", _main_text("html", "paths").alias("text"))
 

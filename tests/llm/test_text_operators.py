@@ -198,6 +198,20 @@ def test_pages_yield_their_article(spark):
     assert found == {1: "A & B Onetwo three", 2: "A & B Onetwo three", 3: "", 4: "", 5: "plain"}
 
 
+def test_articles_in_nested_and_divided_containers(spark):
+    long = " ".join(WORDS)
+    flat = f"<body><article><p>{long}</article></body>"
+    nested = f"<body><nav>Top</nav><article><h1>Title</h1><p>Lead</p><section>{long}</section></article></body>"
+    divided = "<body>" + "".join(f"<div class='{c * 3}'>{c} {long}</div>" for c in "abcdef") + "</body>"
+    rare = f"<body><article>Also</article><div class='story'><h1>Title</h1><div class='text'>{long}</div></div></body>"
+    pages = [("n", nested), ("d", divided), *[("big", flat)] * 9, ("big", rare)]
+    rows = [(i, f"http://{host}.example/{i}", html) for i, (host, html) in enumerate(pages)]
+    found = {r["page_id"]: r["text"] for r in html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == f"Title Lead {long}"
+    assert found[1] == " ".join(f"{c} {long}" for c in "abcdef")
+    assert found[2] == long and found[11] == f"Title {long}"
+
+
 def test_url_rules_and_patterns(spark):
     urls = ["http://WWW.example.com/en/1", "http://example.com/en/?q", "http://a.net/es/x", "http://com", "x", None, "http://pills.org/b", "http://xcom/"]
     rows = url_filters.judge_urls(spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")).orderBy("page_id").collect()
