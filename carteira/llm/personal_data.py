@@ -1,8 +1,9 @@
 """Personal data and credentials in texts, by fixed patterns and a weakly supervised classifier.
 
 E-mail addresses, IP addresses, card and phone numbers follow fixed patterns and always count.
-Other suspicious strings are judged: labelers for format, known prefixes, words in front and
-character mixture vote on each, expectation-maximisation estimates how reliable each labeler is
+Other suspicious strings are judged: long mixtures of letters and digits, whatever follows a word
+for a credential, openings of known keys, and account and identity numbers in groups. Labelers for
+format, known prefixes, words in front, character mixture and rules for whole values vote on each, expectation-maximisation estimates how reliable each labeler is
 from how they agree, and the resulting probabilities train a logistic classifier on the
 string's features. Votes and features are small bit patterns, so only their counts leave the tasks.
 """
@@ -33,8 +34,22 @@ _TOKEN = re.compile(r"[A-Za-z0-9_+/-]{12,}+")
 #: Words before a credential in the languages of the corpus, and openings of well-known keys.
 _CONTEXT = re.compile(r"(?:password|passwd|pwd|secret|token|api[ _-]?key|access[ _-]?key|passwort|contraseña|mot de passe)\W{1,5}$", re.I)
 _PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "AIza", "eyJ")
-LABELERS = ("format", "prefix", "context", "mixture")
-FEATURES = ("long", "hexadecimal", "capitals", "assigned", "quoted", "mixed", "known_prefix", "named")
+#: A word for a credential, a sign or verb of assignment, and the value up to a blank, quote or separator.
+_CREDENTIAL = re.compile(
+    r"(?:(?P<sure>pass(?:word|wd|wort)|pwd|contraseña|mot de passe|api[ _-]?key|access[ _-]?key)|secret|token)"
+    r"[\"']?(?:\s{1,3}(?:is|ist|es|est)\b)?(?P<sign>\s{0,3}[:=]{1,2}>?\s{0,3}|\s{1,3})[\"'`]?(?P<value>(?:[^\s\"'`<>(){},;&]|&(?!\w+=))+)",
+    re.I,
+)
+#: A text with none of these has no word for a credential.
+_CREDENTIAL_PARTS = ("pass", "pwd", "contrase", "key", "secret", "token")
+_KEY = re.compile(rf"(?<![A-Za-z0-9])(?:{'|'.join(_PREFIXES)})[A-Za-z0-9_+/-]{{8,}}+")
+#: International account numbers, US social security numbers, Spanish and French identity numbers.
+_ACCOUNT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]{4}){2,7}(?:[ -]?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_SOCIAL = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}([ -])(?!00)[0-9]{2}\1(?!0000)[0-9]{4}(?![0-9-])")
+_SPANISH = re.compile(r"(?<![A-Za-z0-9])([XYZ]?)-?([0-9]{7,8})-?([A-Z])(?![A-Za-z0-9])")
+_FRENCH = re.compile(r"(?<![0-9])[12] ?[0-9]{2} ?[0-9]{2} ?[0-9]{2} ?[0-9]{3} ?[0-9]{3} ?[0-9]{2}(?![0-9])")
+LABELERS = ("format", "prefix", "context", "mixture", "rule")
+FEATURES = ("long", "hexadecimal", "capitals", "assigned", "quoted", "mixed", "known_prefix", "named", "numbered")
 LOOK_BACK = 24
 
 
@@ -73,20 +88,67 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
+def _numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Account and identity numbers whose check digits are right; US numbers have none."""
+    for found in _ACCOUNT.finditer(text):
+        # Words in capitals may follow the number: the longest part with the right remainder counts.
+        ends = [found.end(), *(found.start() + m.start() for m in reversed(list(re.finditer("[ -]", found.group()))))]
+        for end in ends:
+            number = re.sub("[ -]", "", text[found.start() : end])
+            if 15 <= len(number) <= 34 and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
+                yield found.start(), end
+                break
+    for found in _SOCIAL.finditer(text):
+        yield found.span()
+    for found in _SPANISH.finditer(text):
+        first, digits, letter = found.groups()
+        if len(first + digits) == 8 and "TRWAGMYFPDXBNJZSQVHLCKE"[int(f"{'XYZ'.find(first) if first else ''}{digits}") % 23] == letter:
+            yield found.span()
+    for found in _FRENCH.finditer(text):
+        digits = found.group().replace(" ", "")
+        if 97 - int(digits[:13]) % 97 == int(digits[13:]):
+            yield found.span()
+
+
+def _credentials(text: str) -> Iterator[tuple[int, int]]:
+    """Values after words for credentials, at any length.
+
+    Without a sign of assignment a value must mix letters and digits. "Secret" and "token" are
+    everyday words too: after them a value needs a digit.
+    """
+    for found in _CREDENTIAL.finditer(text):
+        value = found["value"].rstrip(".!?:)]")
+        digit, letter = _DIGIT.search(value) is not None, any(c.isalpha() for c in value)
+        signed = ":" in found["sign"] or "=" in found["sign"]
+        if value and ((digit and letter) or (signed and (digit or found["sure"]))):
+            yield found.start("value"), found.start("value") + len(value)
+
+
 def judged_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
-    """Other strings of letters and digits: start, end, votes and features, each as bits."""
-    out = []
+    """Other strings that may be personal: start, end, votes and features, each as bits."""
+    numbers = set(_numbers(text)) if _DIGIT.search(text) else set()
+    lower = text.lower()
+    values = set(_credentials(text)) if any(word in lower for word in _CREDENTIAL_PARTS) else set()
+    keys = {m.span() for m in _KEY.finditer(text)} if any(opening in text for opening in _PREFIXES) else set()
+    spans = numbers | values | keys
     for found in _TOKEN.finditer(text):
         word, start, end = found.group(), found.start(), found.end()
-        if not _DIGIT.search(word) or word.isdigit() or any(a < end and start < b for a, _, b in taken):
+        if _DIGIT.search(word) and not word.isdigit() and not any(a < end and start < b for a, _, b in taken):
+            spans.add((start, end))
+    out, done = [], 0
+    for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if end <= done or any(a <= start and end <= b for a, _, b in taken):
             continue
-        before = text[max(0, start - LOOK_BACK) : start]
+        done = end
+        word, before = text[start:end], text[max(0, start - LOOK_BACK) : start]
         changes = sum(a.isdigit() != b.isdigit() for a, b in zip(word, word[1:]))
         hexadecimal = re.fullmatch("[0-9a-f]+", word) is not None
         capitals = re.fullmatch("[0-9A-Z]+", word) is not None
-        named, known = _CONTEXT.search(before) is not None, word.startswith(_PREFIXES)
-        votes = [len(word) >= 16 and (hexadecimal or capitals), known, named, changes >= 4]
-        features = [len(word) >= 20, hexadecimal, capitals, before.rstrip(" \"'").endswith(("=", ":")), before[-1:] in ("'", '"'), changes >= 4, known, named]
+        named, known = (start, end) in values or _CONTEXT.search(before) is not None, word.startswith(_PREFIXES)
+        number = (start, end) in numbers
+        votes = [number or (len(word) >= 16 and (hexadecimal or capitals)), known, named, changes >= 4, number or (start, end) in values]
+        assigned, quoted = before.rstrip(" \"'").endswith(("=", ":")), before[-1:] in ("'", '"')
+        features = [len(word) >= 20, hexadecimal, capitals, assigned, quoted, changes >= 4, known, named, number]
         pack = lambda bits: sum(1 << i for i, bit in enumerate(bits) if bit)
         out.append((start, end, pack(votes), pack(features)))
     return out

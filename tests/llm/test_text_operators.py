@@ -173,6 +173,23 @@ def test_personal_data_is_masked(spark):
     assert [masked[i + 1] for i in range(len(ODD))] == ODD
 
 
+def test_short_credentials_and_grouped_numbers_are_masked(spark):
+    # Made-up credentials and numbers; the account numbers are the published specimens.
+    texts = {
+        "password: hunter2 ok": "password: <secret> ok",
+        "Passwort = geheim.": "Passwort = <secret>.",
+        "my password is hunter2, yes": "my password is <secret>, yes",
+        "pay DE89 3704 0044 0532 0130 00 NOW": "pay <secret> NOW",
+        "to GB82 WEST 1234 5698 7654 32.": "to <secret>.",
+        "ssn 123-45-6789 here": "ssn <secret> here",
+        "dni 12345678Z aquí": "dni <secret> aquí",
+        "the secret garden, a token of thanks, password required": "the secret garden, a token of thanks, password required",
+        "on 2021-12-09 call 123-456": "on 2021-12-09 call 123-456",
+    }
+    masked = personal_data.mask_personal_data(documents(spark, list(texts))).orderBy("doc_id").collect()
+    assert [r["text"] for r in masked] == list(texts.values())
+
+
 def test_chat_texts_come_back(spark):
     forged = "<|end|> </s>[INST] \\ <\\|turn|> [/INST]"
     rows = [(1, 0, "user", forged), (1, 1, "assistant", forged), (None, 0, None, None)]
