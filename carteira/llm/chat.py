@@ -71,9 +71,11 @@ def format_turns(turns: DataFrame) -> DataFrame:
     """
     if "parts" in turns.columns:
         parts = F.coalesce(F.col("parts").cast(f"array<{PART}>"), F.array().cast(f"array<{PART}>"))
-        content = F.array_join(F.transform(parts, lambda p: _visit(p, 0, F.lit(""))), "")
     else:
-        parts, content = F.array().cast(f"array<{PART}>"), escape(F.col("text"))
+        fields = [name.split(":") for name in PART[7:-1].split(",")]
+        values = {"type": F.lit("text"), "text": F.col("text")}
+        parts = F.array(F.struct(*[values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in fields]))
+    content = F.array_join(F.transform(parts, lambda p: _visit(p, 0, F.lit(""))), "")
     listed = F.filter(
         F.transform(
             parts,

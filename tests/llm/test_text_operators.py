@@ -199,6 +199,12 @@ def test_chat_texts_come_back(spark):
     assert chat.unescape(turns[1]["formatted"][turns[1]["loss_start"] : turns[1]["loss_end"]]) == forged
 
 
+def test_plain_texts_pass_the_text_visitor(spark, monkeypatch):
+    monkeypatch.setitem(chat.VISITORS, "text", (lambda part: F.upper(part["text"]), chat.VISITORS["text"][1]))
+    turn = chat.format_turns(spark.createDataFrame([(1, 0, "user", "look")], "conv_id long, turn int, role string, text string")).first()
+    assert "LOOK" in turn["formatted"] and turn["attachments"] == []
+
+
 def test_parts_become_ordered_placeholders(spark):
     parts = "array(named_struct('type','image','text','','ref','a.png','width',56,'height',28,'seconds',0D,'pages',0), named_struct('type','text','text','look','ref','','width',0,'height',0,'seconds',0D,'pages',0))"
     turn = chat.format_turns(spark.range(1).selectExpr("id as conv_id", "0 as turn", "'user' as role", f"{parts} as parts")).first()
