@@ -12,6 +12,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carteira.llm.stored import stored
+
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -44,7 +46,8 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 3, min_length
         .where(F.char_length(F.btrim("line", F.lit(BLANKS))) >= min_length)
         .select("doc_id", "text_key", "position", *_line_hash(F.col("line")))
     )
-    shared = (
+    # Stored, so that the join below can split a line that very many documents have.
+    shared = stored(
         lines.select("doc_id", "hash", "more_hash")
         .distinct()
         .groupBy("hash", "more_hash")
