@@ -7,6 +7,7 @@ the node before it and the node after it. Two words are one replaced letter apar
 a pair; they are one inserted letter apart if the shorter one, cut at some place, gives the pair.
 
 All words of a pair differ in a single letter, so no group holds more words than there are letters.
+Words travel as numbers in code-point order, never as text.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def _pairs(words: pd.DataFrame) -> pd.DataFrame:
             "prefix": np.concatenate(prefixes).view(np.int64),
             "suffix": np.concatenate(suffixes).view(np.int64),
             "role": np.concatenate(roles),
-            "word": np.repeat(words["word"].to_numpy(), times),
+            "number": np.repeat(words["number"].to_numpy(), times),
             "n": np.repeat(words["n"].to_numpy(), times),
         }
     )
@@ -83,38 +84,39 @@ def _pair_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
-    """The words of ``vocabulary`` (distinct ``word``, ``n``) that are exactly one letter from another.
+    """The words of ``vocabulary`` that are exactly one letter from another.
 
-    Returns ``word``, ``n_near`` and ``best`` (``n`` and ``word`` of the most frequent neighbour, the
+    ``vocabulary`` has distinct ``word``, their ``n`` and ``number``, which grows in code-point order.
+    Returns ``number``, ``n_near`` and ``best`` (``n`` and ``number`` of the most frequent neighbour, the
     first in code-point order among equals). Words without a neighbour are left out.
     """
     prepare_workers(vocabulary.sparkSession)
-    pairs = vocabulary.mapInPandas(_pair_batches, "prefix long, suffix long, role byte, word string, n long")
-    member = F.struct((-F.col("n")).alias("less"), "word", "role")
+    pairs = vocabulary.mapInPandas(_pair_batches, "prefix long, suffix long, role byte, number long, n long")
+    member = F.struct((-F.col("n")).alias("less"), "number", "role")
     groups = pairs.groupBy("prefix", "suffix").agg(F.collect_list(member).alias("members")).where(F.size("members") > 1)
     others = groups.select(F.explode("members").alias("own"), "members").withColumn(
-        "near", F.filter("members", lambda x: (x["word"] != F.col("own.word")) & (x["role"] + F.col("own.role") >= 2))
+        "near", F.filter("members", lambda x: (x["number"] != F.col("own.number")) & (x["role"] + F.col("own.role") >= 2))
     )
     return (
         others.where(F.size("near") > 0)
-        .groupBy("own.word")
+        .groupBy("own.number")
         .agg(F.sum(F.size("near")).alias("n_near"), F.min(F.array_min("near")).alias("best"))
-        .select("word", "n_near", F.struct((-F.col("best.less")).alias("n"), "best.word").alias("best"))
+        .select("number", "n_near", F.struct((-F.col("best.less")).alias("n"), "best.number").alias("best"))
     )
 
 
-def _with_roots(words: DataFrame) -> DataFrame:
-    """Add ``root``: the word reached by following ``form`` to its end.
+def _roots(forms: DataFrame) -> DataFrame:
+    """``number`` and ``root``, the word reached by following ``form`` to its end.
 
     Each turn doubles the steps taken, and a form is always more frequent than its word, so a few turns do.
     """
-    links = stored(words.where("form is not null").select("word", F.col("form").alias("root")))
+    links = stored(forms.select("number", F.col("form").alias("root")))
     while True:
-        further = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = stored(links.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"))
-        links = moved.select("word", "root")
+        further = links.select(F.col("number").alias("root"), F.col("root").alias("next"))
+        moved = stored(links.join(further, "root", "left").select("number", F.coalesce("next", "root").alias("root"), "next"))
+        links = moved.select("number", "root")
         if moved.where("next is not null").isEmpty():
-            return words.join(links, "word", "left").withColumn("root", F.coalesce("root", "word"))
+            return links
 
 
 def spelling_variants(words: DataFrame, min_length: int = 6, min_count: int = 5, ratio: int = 5) -> DataFrame:
@@ -130,16 +132,22 @@ def spelling_variants(words: DataFrame, min_length: int = 6, min_count: int = 5,
     columns are ignored. A word of any length takes part; it makes two rows for each of its letters.
     """
     counts = words.where(F.char_length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
-    vocabulary = stored(counts.where(F.col("n") >= min_count))
-    usual = F.col("best.n") >= ratio * F.col("n")
-    judged = vocabulary.join(near_words(vocabulary), "word", "left").select(
-        "word",
-        F.when(usual, F.col("best.word")).alias("form"),
-        "n",
-        F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
-        F.when(usual, F.col("best.n")).alias("form_n"),
+    vocabulary = stored(counts.where(F.col("n") >= min_count).orderBy("word").withColumn("number", F.monotonically_increasing_id()))
+    near = stored(near_words(vocabulary))
+    forms = near.join(vocabulary.select("number", "n"), "number").where(F.col("best.n") >= ratio * F.col("n"))
+    forms = forms.select("number", F.col("best.number").alias("form"), F.col("best.n").alias("form_n"))
+    named = lambda name: vocabulary.select(F.col("number").alias(f"{name}_number"), F.col("word").alias(name))
+    linked = (
+        forms.join(_roots(forms), "number")
+        .select("number", F.col("form").alias("form_number"), F.col("root").alias("root_number"), "form_n")
+        .join(named("form"), "form_number")
+        .join(named("root"), "root_number")
+    )
+    return (
+        vocabulary.join(near.select("number", "n_near"), "number", "left")
+        .join(linked, "number", "left")
+        .select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n")
     )
-    return _with_roots(stored(judged)).select("word", "form", "root", "n", "n_near", "form_n")
 
 
 def document_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

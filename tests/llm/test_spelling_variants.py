@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from carteira.llm.spelling_variants import near_words, spelling_variants, word_runs
 
 
@@ -49,7 +51,9 @@ def test_odd_words(spark):
     found = spelling_variants(spark.createDataFrame([(w,) for w in words], "word string")).collect()
     assert sorted((len(r["word"]), r["n_near"], r["root"] == long + "x") for r in found) == [(5000, 1, False), (5000, 2, True), (5001, 1, True)]
     assert spelling_variants(spark.createDataFrame([], "word string")).count() == 0
-    assert near_words(spark.createDataFrame([("single", 5)], "word string, n long")).count() == 0
+    huge = spark.range(5).select(F.repeat(F.lit("xy"), 100_000).alias("word"))
+    assert spelling_variants(huge).select("n", "n_near").collect() == [(5, 0)]
+    assert near_words(spark.createDataFrame([("single", 5, 0)], "word string, n long, number long")).count() == 0
 
 
 def test_runs_of_letters(spark):
