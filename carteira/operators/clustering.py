@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+MOST_PASSES = 500
+
+
 def population_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
     row = df.agg(*[x for c in columns for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]).first()
     return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in columns}
@@ -55,10 +58,13 @@ class FittedClusters:
 
 def fit_clusters(
     df: DataFrame, columns: Sequence[str], k: int, sort_by: str, method: str = "kmeans", seed: int = 0,
-    max_iter: int = 500,
+    max_iter: int | None = None,
 ) -> FittedClusters:
     """Standardize ``columns`` and cluster into ``k`` groups, numbered by the centre's
-    standardized ``sort_by`` coordinate (ascending)."""
+    standardized ``sort_by`` coordinate (ascending).
+
+    K-means runs until no centre moves, and fails if that takes more than 500 passes; with
+    ``max_iter`` it stops after so many passes wherever the centres are."""
     cols = list(columns)
     moments = population_moments(df, cols)
     if method == "bisecting":
@@ -67,7 +73,7 @@ def fit_clusters(
         moments = {c: (m - 10 * s if s else m, s) for c, (m, s) in moments.items()}
     zcols = [f"__z_{c}" for c in cols]
     if method == "kmeans":
-        algo = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__zv", predictionCol="__raw_cluster")
+        algo = KMeans(k=k, seed=seed, maxIter=max_iter or MOST_PASSES, tol=0.0, featuresCol="__zv", predictionCol="__raw_cluster")
     elif method == "bisecting":
         algo = BisectingKMeans(k=k, seed=seed, maxIter=20, featuresCol="__zv", predictionCol="__raw_cluster",
                                minDivisibleClusterSize=1.0)
@@ -79,6 +85,8 @@ def fit_clusters(
         algo,
     ])
     model = pipeline.fit(df)
+    if method == "kmeans" and max_iter is None and model.stages[-1].summary.numIter >= MOST_PASSES:
+        raise RuntimeError(f"the clusters still change after {MOST_PASSES} passes")
     centres = model.stages[-1].clusterCenters()
     pos = cols.index(sort_by)
     ranked = sorted(range(len(centres)), key=lambda i: (float(centres[i][pos]), i))

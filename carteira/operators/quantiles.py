@@ -285,3 +285,15 @@ def bin_of(col: Column, edges: Sequence[float] | None) -> Column:
     if isinstance(col, Column):
         inside = inside & ~F.isnan(col.cast("double"))
     return F.when(inside, (below + 1).cast("int"))
+
+
+def nearest_bin(col: Column, edges: Sequence[float] | None) -> Column:
+    """Bin of ``col`` as in ``bin_of``, with values beyond the outer edges in the outer bins.
+
+    Missing values have no bin. Without edges, as of a constant column, all other values share bin 1.
+    """
+    present = col.isNotNull() & ~F.isnan(col.cast("double"))
+    if not edges:
+        return F.when(present, F.lit(1))
+    inside = F.least(F.greatest(col, F.lit(edges[0])), F.lit(edges[-1]))
+    return F.when(present, bin_of(inside, edges))

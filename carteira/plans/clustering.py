@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carteira.functions.stats import t_quantile
-from carteira.operators import clustering
+from carteira.operators import clustering, grouping
 from carteira.plans.sessions import NAVIGATION, PAGE_METRICS
 from carteira.session import work_dir
 from carteira.sources import tables
@@ -72,6 +74,32 @@ def cluster_purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def session_grouping_choice(spark: SparkSession, tables_dir: str, choices: tuple[int, ...] = (3, 4)) -> DataFrame:
+    """Tightness, separation and spread of purchase rates of groupings into three and into four clusters."""
+    rows = clustering_input(spark, tables_dir)
+    out = []
+    for k in choices:
+        assigned = clustering.fit_clusters(rows, NAVIGATION, k, SORT_BY, "kmeans").assign(rows)
+        rates = assigned.groupBy("cluster").agg(F.avg(F.col("Revenue").cast("double")).alias("rate"))
+        quality = grouping.grouping_quality(assigned, NAVIGATION, "cluster")
+        out.append(quality.select(
+            F.lit(k).alias("groups"), "*", rates.agg(F.min("rate")).scalar().alias("lowest_rate"),
+            rates.agg(F.max("rate")).scalar().alias("highest_rate"),
+        ))
+    return reduce(DataFrame.unionByName, out)
+
+
+def session_merge_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of similar sessions from one tree of merges, cut at four and at three groups.
+
+    The tree is saved, so that it can be cut at any other number later.
+    """
+    rows = clustering_input(spark, tables_dir)
+    tree = grouping.fit_merge_tree(rows, NAVIGATION, SORT_BY)
+    tree.save(f"{work_dir(spark, 'session_tree')}/tree")
+    return tree.assign(rows, [4, 3]).select("session_id", "group_4", "group_3")
+
+
 def pca_project(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Sessions projected on the first five principal components of ten measures."""
     measures = NAVIGATION + PAGE_METRICS

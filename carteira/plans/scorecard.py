@@ -7,6 +7,8 @@ the out-of-time population. Each job fits the five-term scorecard on the develop
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,15 @@ def fit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.coefficients()
 
 
+def coefficient_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 95% confidence interval of every coefficient; one that leaves out 0 matters beyond chance."""
+    model, _ = fit_development(tables.credit_records(spark, tables_dir))
+    half = F.lit(NormalDist().inv_cdf(0.975)) * F.col("std_error")
+    return model.coefficients().select(
+        "term", "coefficient", (F.col("coefficient") - half).alias("ci_lower"), (F.col("coefficient") + half).alias("ci_upper")
+    )
+
+
 def nested_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit statistics of the 12-, 8- and 5-variable scorecards on the same development rows."""
     df = tables.credit_records(spark, tables_dir)
