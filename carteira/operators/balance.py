@@ -34,7 +34,7 @@ def oversample(df: DataFrame, features: Sequence[str], label: str, keep: Sequenc
     if missing <= 0 or bads == 0:
         return real
     minority = real.where(F.col(label))
-    neighbours = exact_neighbours(minority, feats, k=k, seed=seed)
+    neighbours = exact_neighbours(minority, feats, k=k)
     hashed = minority.select(*feats).withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(c) for c in feats]))
     ranked = running_totals(hashed, ["__h", *feats], position="__pos")
     per_row, remainder = divmod(missing, bads)

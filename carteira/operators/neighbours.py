@@ -2,251 +2,164 @@
 
 1. Rows are reduced to distinct feature vectors with their multiplicity, so a mass of
    identical rows (however hot) is a single vector whose neighbours are its own copies.
-2. A k-d partition of the space is grown on the driver from a bounded sample of the
-   distinct vectors (at most ``sample_size`` points), with leaves sized so that a leaf
-   of the full table holds about ``leaf_rows`` vectors. The tree is a few arrays.
-3. Every vector is routed to its leaf (vectorised tree walk in a pandas UDF) and each
-   leaf computes exact neighbours among its own vectors with numpy, in bounded blocks.
-4. A vector is settled when its k-th neighbour distance is no larger than its distance to
-   the leaf's box boundary: no vector outside the box can then be closer. The others are
-   sent to every leaf whose box lies within that distance (a ball query on the leaf
-   boxes), each such leaf returns its best k candidates, and the candidates are merged.
-
-Ties at the k-th distance may be broken either way. The output has one row per distinct
-vector: its features, its multiplicity and ``neighbours``, an array of k feature arrays
-(a vector with copies lists its copies first, at distance 0).
+2. A search tree grows over the vectors, one level a turn. Every node that is still too large
+   is cut along its widest feature, at quantiles of its own vectors. Counts, bounding boxes and
+   quantiles are grouped aggregates, so leaves stay bounded however large the table is, and no
+   sample or tree has to fit into one place.
+3. Each leaf finds the nearest of its own vectors. They give a radius that holds k neighbours.
+4. Vectors go down the tree again, into every node whose bounding box touches that radius. The
+   leaves they reach offer their nearest vectors, and the best k of all are kept.
+
+Ties at the k-th distance may be broken either way.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def build_partition(sample: np.ndarray, leaf_points: int) -> dict:
-    """k-d tree over ``sample``: split the widest dimension at its median until a node holds
-    at most ``leaf_points`` sample points. Returns node arrays and leaf boxes."""
-    d = sample.shape[1]
-    feature, threshold, left, right, leaf = [], [], [], [], []
-    lows, highs = [], []
-    stack = [(np.arange(sample.shape[0]), np.full(d, -np.inf), np.full(d, np.inf), -1, 0)]
-    while stack:
-        idx, lo, hi, parent, side = stack.pop()
-        me = len(feature)
-        feature.append(-1), threshold.append(0.0), left.append(-1), right.append(-1), leaf.append(-1)
-        if parent >= 0:
-            (left if side == 0 else right)[parent] = me
-        sub = sample[idx]
-        if len(idx) > leaf_points:
-            spread = sub.max(axis=0) - sub.min(axis=0)
-            f = int(np.argmax(spread))
-            if spread[f] > 0:
-                col = sub[:, f]
-                t = float(np.median(col))
-                if (col <= t).all():
-                    vals = np.unique(col)
-                    t = float((vals[-2] + vals[-1]) / 2.0)
-                go_left = col <= t
-                feature[me], threshold[me] = f, t
-                lhi, rlo = hi.copy(), lo.copy()
-                lhi[f], rlo[f] = t, t
-                stack.append((idx[~go_left], rlo, hi, me, 1))
-                stack.append((idx[go_left], lo, lhi, me, 0))
-                continue
-        leaf[me] = len(lows)
-        lows.append(lo)
-        highs.append(hi)
-    return {
-        "feature": np.array(feature, dtype=np.int64), "threshold": np.array(threshold),
-        "left": np.array(left, dtype=np.int64), "right": np.array(right, dtype=np.int64),
-        "leaf": np.array(leaf, dtype=np.int64), "low": np.array(lows), "high": np.array(highs),
-    }
-
-
-def route(x: np.ndarray, tree: dict) -> np.ndarray:
-    """Leaf of every row of ``x`` (values <= threshold go left)."""
-    node = np.zeros(x.shape[0], dtype=np.int64)
-    rows = np.arange(x.shape[0])
-    while True:
-        f = tree["feature"][node]
-        internal = f >= 0
-        if not internal.any():
-            return tree["leaf"][node]
-        value = x[rows, np.where(internal, f, 0)]
-        nxt = np.where(value <= tree["threshold"][node], tree["left"][node], tree["right"][node])
-        node = np.where(internal, nxt, node)
-
-
-def _block_rows(n_points: int, budget: int = 1_000_000) -> int:
-    """Rows per block so that a block's distance array stays near ``budget`` entries."""
-    return max(1, budget // max(n_points, 1))
-
-
-def nearest_in(query: np.ndarray, points: np.ndarray, k: int, exclude_equal: bool = True):
-    """For each query row, the (up to) k nearest point rows: indices and distances, sorted.
-    Points equal to the query are skipped when ``exclude_equal``."""
-    n, m = query.shape[0], points.shape[0]
-    kk = min(k, m)
-    out_i = np.full((n, kk), -1, dtype=np.int64)
-    out_d = np.full((n, kk), np.inf)
-    step = _block_rows(m * max(query.shape[1], 1))
-    for s in range(0, n, step):
-        q = query[s : s + step]
-        dist = np.sqrt(((q[:, None, :] - points[None, :, :]) ** 2).sum(axis=2))
-        if exclude_equal:
-            dist[(q[:, None, :] == points[None, :, :]).all(axis=2)] = np.inf
-        if kk < m:
-            part = np.argpartition(dist, kk - 1, axis=1)[:, :kk]
-        else:
-            part = np.tile(np.arange(m), (q.shape[0], 1))
-        pd_ = np.take_along_axis(dist, part, axis=1)
-        order = np.argsort(pd_, axis=1, kind="stable")
-        out_i[s : s + step] = np.take_along_axis(part, order, axis=1)
-        out_d[s : s + step] = np.take_along_axis(pd_, order, axis=1)
-    return out_i, out_d
-
-
-def _expand(self_copies: int, cand: list[tuple[float, tuple, int]], k: int, me: tuple):
-    """k neighbour rows from self copies (distance 0) and distinct candidates with counts."""
-    rows: list[tuple] = [me] * min(self_copies, k)
-    dists: list[float] = [0.0] * len(rows)
-    for dist, vec, count in sorted(cand, key=lambda t: t[0]):
-        if len(rows) >= k:
-            break
-        take = min(count, k - len(rows))
-        rows += [vec] * take
-        dists += [dist] * take
-    return rows, (dists[-1] if len(rows) >= k else math.inf)
-
-
-def _box_gap(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Distance from each row to the boundary of its own box (inf for unbounded sides)."""
-    return np.minimum(x - low, high - x).min(axis=1)
-
-
-def _box_distance(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Distance from each row of ``x`` to every box: n x boxes (computed in bounded blocks)."""
-    out = np.empty((x.shape[0], low.shape[0]))
-    step = _block_rows(low.shape[0] * max(x.shape[1], 1))
-    for s in range(0, x.shape[0], step):
-        q = x[s : s + step]
-        below = np.clip(low[None, :, :] - q[:, None, :], 0, None)
-        above = np.clip(q[:, None, :] - high[None, :, :], 0, None)
-        out[s : s + step] = np.sqrt((below**2 + above**2).sum(axis=2))
+
+from carteira.session import materialize, ship_package
+
+#: Slices that a node is cut into at once.
+FAN = 16
+#: Vectors that meet the vectors of another leaf in one group.
+GUESTS = 10_000
+#: Numbers in a block of differences between vectors: 8 MB.
+BLOCK = 1_000_000
+
+
+def nearest_in(query: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each query row, up to k nearest of the points that differ from it: places and distances, sorted."""
+    kk = min(k, len(points))
+    places, distances = np.empty((len(query), kk), np.int64), np.empty((len(query), kk))
+    step = max(1, BLOCK // max(points.size, 1))
+    for first in range(0, len(query), step):
+        apart = np.sqrt(((query[first : first + step, None, :] - points[None, :, :]) ** 2).sum(axis=2))
+        apart[apart == 0] = np.inf
+        near = np.argpartition(apart, kk - 1, axis=1)[:, :kk]
+        own = np.take_along_axis(apart, near, axis=1)
+        order = np.argsort(own, axis=1, kind="stable")
+        places[first : first + step] = np.take_along_axis(near, order, axis=1)
+        distances[first : first + step] = np.take_along_axis(own, order, axis=1)
+    return places, distances
+
+
+def _offers(query: pd.DataFrame, points: pd.DataFrame, vcols: list[str], k: int) -> pd.DataFrame:
+    """The queries with the ``near`` vectors that a leaf offers, and the ``radius`` that holds k rows of them."""
+    out = query[["id", "copies"]].copy()
+    if not len(query):  # hosts whose guests all went to other parts
+        return out.assign(near=pd.Series([], dtype=object), radius=0.0)
+    at = points[vcols].to_numpy(float)
+    copies = points["copies"].to_numpy()
+    places, distances = nearest_in(query[vcols].to_numpy(float), at, k)
+    rows = query["copies"].to_numpy()[:, None] - 1 + np.cumsum(copies[places], axis=1)
+    out["radius"] = np.where(query["copies"] > k, 0.0, np.where(rows >= k, distances, np.inf).min(axis=1))
+    out["near"] = [
+        [{"distance": d, "copies": copies[p], "vector": at[p]} for p, d in zip(*row, strict=True) if d < np.inf]
+        for row in zip(places, distances, strict=True)
+    ]
     return out
 
 
-def exact_neighbours(df: DataFrame, features: Sequence[str], k: int = 5, seed: int = 0,
-                     leaf_rows: int = 20_000, sample_size: int = 200_000) -> DataFrame:
-    """Distinct vectors of ``df[features]`` (nulls are not allowed) with their k nearest other rows."""
-    from carteira.session import materialize, ship_package
-
-    spark = df.sparkSession
-    ship_package(spark)
-    feats = list(features)
-    d = len(feats)
-    vec_cols = [F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(feats)]
-    vcols = [f"v{i}" for i in range(d)]
-    distinct = df.select(*vec_cols).groupBy(*vcols).agg(F.count(F.lit(1)).alias("copies")).persist()
-    n = distinct.count()
-    frac = min(1.0, sample_size / max(n, 1))
-    sample_rows = (distinct.sample(False, frac, seed) if frac < 1.0 else distinct).select(*vcols).collect()
-    sample = np.array([[r[c] for c in vcols] for r in sample_rows], dtype=float).reshape(-1, d)
-    leaf_points = max(8, int(len(sample) * leaf_rows / max(n, 1)))
-    tree = build_partition(sample, leaf_points) if len(sample) else build_partition(np.zeros((1, d)), 1)
-    low, high = tree["low"], tree["high"]
-
-    @F.pandas_udf(T.LongType())
-    def leaf_of(*cols: pd.Series) -> pd.Series:
-        x = np.column_stack([c.to_numpy(dtype=float) for c in cols])
-        return pd.Series(route(x, tree))
-
-    routed = materialize(distinct.withColumn("leaf", leaf_of(*[F.col(c) for c in vcols])))
-    distinct.unpersist()
-
-    local_schema = T.StructType(
-        [*[T.StructField(c, T.DoubleType()) for c in vcols], T.StructField("copies", T.LongType()),
-         T.StructField("leaf", T.LongType()), T.StructField("radius", T.DoubleType()),
-         T.StructField("settled", T.BooleanType()),
-         T.StructField("neighbours", T.ArrayType(T.ArrayType(T.DoubleType())))]
+def _boxes(points: DataFrame, vcols: list[str]) -> DataFrame:
+    """Size and bounding box of every node; ``diagonal`` is the largest distance within the box."""
+    box = points.groupBy("node").agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.min(c) for c in vcols]).alias("low"), F.array(*[F.max(c) for c in vcols]).alias("high")
     )
-
-    def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[vcols].to_numpy(dtype=float)
-        counts = pdf["copies"].to_numpy()
-        lf = int(pdf["leaf"].iloc[0])
-        idx, dist = nearest_in(x, x, k)
-        gap = _box_gap(x, low[lf], high[lf])
-        radius, settled, neighbours = [], [], []
-        for i in range(len(x)):
-            cand = [(float(dist[i, j]), tuple(x[idx[i, j]]), int(counts[idx[i, j]]))
-                    for j in range(idx.shape[1]) if np.isfinite(dist[i, j])]
-            rows, r = _expand(int(counts[i]) - 1, cand, k, tuple(x[i]))
-            radius.append(r)
-            settled.append(bool(r == 0.0 or r <= gap[i]))
-            neighbours.append([list(v) for v in rows])
-        out = pdf[vcols + ["copies", "leaf"]].copy()
-        out["radius"], out["settled"], out["neighbours"] = radius, settled, neighbours
-        return out
-
-    first = materialize(routed.groupBy("leaf").applyInPandas(local, local_schema))
-    done = first.where("settled").select(*vcols, "copies", "neighbours")
-    open_ = first.where(~F.col("settled")).select(*vcols, "copies", "radius")
-
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def leaves_within(r: pd.Series, *cols: pd.Series) -> pd.Series:
-        x = np.column_stack([c.to_numpy(dtype=float) for c in cols])
-        reach = _box_distance(x, low, high) <= r.to_numpy(dtype=float)[:, None]
-        return pd.Series([np.flatnonzero(row).tolist() for row in reach])
-
-    queries = open_.withColumn("leaf", F.explode(leaves_within(F.col("radius"), *[F.col(c) for c in vcols])))
-    queries = queries.select(*vcols, "copies", "leaf")
-    points = routed.select(*vcols, "copies", "leaf")
-    cand_schema = T.StructType(
-        [*[T.StructField(c, T.DoubleType()) for c in vcols], T.StructField("copies", T.LongType()),
-         T.StructField("dist", T.DoubleType()), T.StructField("cand", T.ArrayType(T.DoubleType())),
-         T.StructField("cand_copies", T.LongType())]
+    sides = F.zip_with("high", "low", lambda a, b: a - b)
+    square = F.aggregate(sides, F.lit(0.0), lambda s, x: s + x * x)
+    return box.withColumns({"diagonal": F.sqrt(square), "widest": F.array_position(sides, F.array_max(sides)).cast("int")})
+
+
+def _cut(points: DataFrame, large: DataFrame, vcols: list[str]) -> DataFrame:
+    """Move the vectors of the large nodes into slices of their node."""
+    value = F.element_at(F.array(*vcols), F.col("widest"))
+    inside = points.join(large.select("node", "low", "high", "widest"), "node").withColumn("value", value)
+    parts = [i / FAN for i in range(1, FAN)]
+    cuts = inside.groupBy("node").agg(
+        F.percentile_approx("value", parts, 200).alias("cuts"), F.min("value").alias("least"), F.max("value").alias("most")
     )
+    # A cut at the largest value divides nothing; where one value fills nearly all of a node, its range is halved.
+    useful = F.array_distinct(F.filter("cuts", lambda x: x < F.col("most")))
+    middle = F.col("least") + (F.col("most") - F.col("least")) / 2
+    cuts = cuts.select("node", F.when(F.size(useful) > 0, useful).otherwise(F.array(F.when(middle < F.col("most"), middle).otherwise(F.col("least")))).alias("cuts"))
+    slice_ = F.size(F.filter("cuts", lambda x: x < F.col("value")))
+    return inside.join(cuts, "node").select("id", *vcols, "copies", (F.col("node") * FAN + slice_ + 1).alias("node"))
 
-    def candidates(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or p.empty:
-            dtypes = {T.DoubleType(): "float64", T.LongType(): "int64"}
-            return pd.DataFrame({f.name: pd.Series([], dtype=dtypes.get(f.dataType, object)) for f in cand_schema.fields})
-        qx, px = q[vcols].to_numpy(dtype=float), p[vcols].to_numpy(dtype=float)
-        pc = p["copies"].to_numpy()
-        idx, dist = nearest_in(qx, px, k)
-        rows = []
-        for i in range(len(qx)):
-            # a marker row keeps every query in the merge even when a leaf offers no candidate
-            rows.append((*qx[i], int(q["copies"].iloc[i]), math.inf, None, 0))
-            for j in range(idx.shape[1]):
-                if np.isfinite(dist[i, j]):
-                    rows.append((*qx[i], int(q["copies"].iloc[i]), float(dist[i, j]), list(px[idx[i, j]]), int(pc[idx[i, j]])))
-        return pd.DataFrame(rows, columns=[f.name for f in cand_schema.fields])
-
-    cands = queries.groupBy("leaf").cogroup(points.groupBy("leaf")).applyInPandas(candidates, cand_schema)
-
-    merged_schema = T.StructType(
-        [*[T.StructField(c, T.DoubleType()) for c in vcols], T.StructField("copies", T.LongType()),
-         T.StructField("neighbours", T.ArrayType(T.ArrayType(T.DoubleType())))]
-    )
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        me = tuple(float(pdf[c].iloc[0]) for c in vcols)
-        copies = int(pdf["copies"].iloc[0])
-        cand = {}
-        for dist, vec, cc in zip(pdf["dist"], pdf["cand"], pdf["cand_copies"]):
-            if vec is not None:
-                cand[tuple(vec)] = (float(dist), tuple(vec), int(cc))
-        rows, _ = _expand(copies - 1, list(cand.values()), k, me)
-        return pd.DataFrame([(*me, copies, [list(v) for v in rows])], columns=[f.name for f in merged_schema.fields])
-
-    refined = cands.groupBy(*vcols).applyInPandas(merge, merged_schema)
-    out = done.unionByName(refined)
-    return out.select(*[F.col(f"v{i}").alias(c) for i, c in enumerate(feats)], "copies", "neighbours")
+def _grown(points: DataFrame, vcols: list[str], leaf_rows: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The vectors with their leaf, and the nodes of every level below the root.
+
+    Node 0 is the root; the children of node i have the numbers from FAN * i + 1 on.
+    """
+    rest, leaves, levels = points.withColumn("node", F.lit(0).cast("bigint")), [], []
+    within = None
+    while True:
+        nodes = materialize(_boxes(rest, vcols).withColumn("parent", F.floor((F.col("node") - 1) / FAN)))
+        # Two rows of a parent lie no further apart than its diagonal: a radius for leaves of few vectors.
+        nodes = nodes.join(within, "parent") if within is not None else nodes.withColumn("within", F.lit(float("inf")))
+        large = (F.col("n") > leaf_rows) & (F.col("diagonal") > 0)
+        levels.append(nodes.withColumn("is_leaf", ~large))
+        leaves.append(rest.join(nodes.where(~large).select("node", "within"), "node"))
+        if nodes.where(large).isEmpty():
+            return reduce(DataFrame.unionByName, leaves), levels[1:]
+        within = nodes.where(large).select(F.col("node").alias("parent"), F.col("diagonal").alias("within"))
+        rest = materialize(_cut(rest, nodes.where(large), vcols))
+
+
+def _reached(open_: DataFrame, levels: list[DataFrame], vcols: list[str]) -> DataFrame:
+    """Every vector with each other leaf whose box lies within its radius."""
+    at, found = open_.withColumn("at", F.lit(0).cast("bigint")), []
+    for nodes in levels:
+        children = nodes.select(F.col("parent").alias("at"), F.col("node").alias("child"), "low", "high", "is_leaf")
+        sides = [F.greatest(F.col("low")[i] - F.col(c), F.col(c) - F.col("high")[i], F.lit(0.0)) for i, c in enumerate(vcols)]
+        gap = F.sqrt(sum((s * s for s in sides), F.lit(0.0)))
+        # Rounding must not hide a box that just touches the radius.
+        near = at.join(children, "at").where(gap <= F.col("radius") * (1 + 1e-9)).drop("at", "low", "high").withColumnRenamed("child", "at")
+        found.append(near.where(F.col("is_leaf") & (F.col("at") != F.col("node"))))
+        at = near.where(~F.col("is_leaf")).drop("is_leaf")
+    return reduce(DataFrame.unionByName, found).select("id", *vcols, "copies", F.col("at").alias("node"))
+
+
+def exact_neighbours(df: DataFrame, features: Sequence[str], k: int = 5, leaf_rows: int = 4_000) -> DataFrame:
+    """Distinct vectors of ``df[features]`` (nulls are not allowed) with their k nearest other rows.
+
+    Returns the features, ``copies`` (rows that have the vector) and ``neighbours``, an array of k
+    feature arrays; a vector with copies lists them first, at distance 0. There are fewer only if the
+    table has no more rows. A leaf of the search holds at most ``leaf_rows`` vectors (at least k, so
+    that a divided node always holds enough neighbours).
+    """
+    leaf_rows = max(leaf_rows, k)
+    ship_package(df.sparkSession)
+    vcols = [f"v{i}" for i in range(len(features))]
+    named = [F.col(c).cast("double").alias(v) for c, v in zip(features, vcols, strict=True)]
+    distinct = df.select(*named).groupBy(*vcols).agg(F.count(F.lit(1)).alias("copies"))
+    points, levels = _grown(materialize(distinct.withColumn("id", F.monotonically_increasing_id())), vcols, leaf_rows)
+    points = materialize(points)
+    offer = "id long, copies long, near array<struct<distance: double, copies: long, vector: array<double>>>, radius double"
+    own = materialize(points.groupBy("node").applyInPandas(lambda rows: _offers(rows, rows, vcols, k), offer))
+    offers = own.select("id", "near")
+    if levels:
+        radius = F.least("radius", "within")
+        open_ = points.join(own.select("id", "radius"), "id").withColumn("radius", radius).where(F.col("radius") > 0).drop("within")
+        visits = materialize(_reached(open_, levels, vcols))
+        # A leaf that many vectors visit receives them in several parts, each with all of its own vectors.
+        parts = visits.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / GUESTS).cast("int").alias("parts"))
+        guests = visits.join(parts, "node").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+        hosts = points.join(parts, "node").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        hosts = hosts.select(*[F.col(c).alias(c) for c in hosts.columns])  # both come from the same vectors
+        met = guests.groupBy("node", "part").cogroup(hosts.groupBy("node", "part"))
+        offers = offers.unionByName(met.applyInPandas(lambda a, b: _offers(a, b, vcols, k), offer).select("id", "near"))
+    best = offers.groupBy("id").agg(F.array_sort(F.flatten(F.collect_list("near"))).alias("near"))
+    repeated = lambda vector, times: F.array_repeat(vector, F.least(times, F.lit(k)).cast("int"))
+    others = F.flatten(F.transform("near", lambda x: repeated(x["vector"], x["copies"])))
+    return points.join(best, "id").select(
+        *[F.col(v).alias(c) for c, v in zip(features, vcols, strict=True)],
+        "copies",
+        F.slice(F.concat(repeated(F.array(*vcols), F.col("copies") - 1), others), 1, k).alias("neighbours"),
+    )

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carteira.operators.balance import oversample
-from carteira.operators.neighbours import exact_neighbours
+from carteira.operators.neighbours import _grown, exact_neighbours
 
 K = 5
 
@@ -30,7 +31,7 @@ def _brute(points: np.ndarray, x: np.ndarray) -> list[float]:
 def test_neighbours_match_brute_force(spark, leaf_rows):
     pts = _points()
     df = spark.createDataFrame([tuple(map(float, p)) for p in pts], "a double, b double, c double")
-    out = exact_neighbours(df, ["a", "b", "c"], k=K, leaf_rows=leaf_rows, sample_size=200).collect()
+    out = exact_neighbours(df, ["a", "b", "c"], k=K, leaf_rows=leaf_rows).collect()
     distinct = {tuple(p) for p in pts}
     assert len(out) == len(distinct)
     assert sum(r["copies"] for r in out) == len(pts)
@@ -40,6 +41,15 @@ def test_neighbours_match_brute_force(spark, leaf_rows):
         assert got == pytest.approx(_brute(pts, x), abs=1e-9)
 
 
+def test_leaves_stay_bounded_around_a_frequent_value(spark):
+    rows = [(i, float(i % 50 == 0), float(i % 7 == 0), float(i)) for i in range(3000)]  # two features are nearly constant
+    points = spark.createDataFrame(rows, "id long, v0 double, v1 double, v2 double").withColumn("copies", F.lit(1).cast("long"))
+    grown, levels = _grown(points, ["v0", "v1", "v2"], 30)
+    sizes = [r["count"] for r in grown.groupBy("node").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 30
+    assert sum(level.where("is_leaf").count() for level in levels) == len(sizes)
+
+
 def test_oversample_balances_with_neighbour_segments(spark):
     pts = _points()
     rows = [(i, *map(float, p), i % 4 == 0) for i, p in enumerate(pts)]
@@ -77,7 +87,7 @@ def test_sparse_minority_keeps_every_row(spark):
     rows = [(i, float(i), float(i % 3), False) for i in range(20)]
     rows += [(100, 1000.0, 0.0, True), (101, -1000.0, 5.0, True), (102, 0.0, 9000.0, True)]
     df = spark.createDataFrame(rows, "index long, a double, b double, y boolean")
-    nb = exact_neighbours(df.where("y"), ["a", "b"], k=K, leaf_rows=1, sample_size=10).collect()
+    nb = exact_neighbours(df.where("y"), ["a", "b"], k=K, leaf_rows=1).collect()
     assert len(nb) == 3 and all(len(r["neighbours"]) == 2 for r in nb)
     out = oversample(df, ["a", "b"], "y", keep=["index"], k=K).collect()
     assert sum(1 for r in out if r["y"]) == sum(1 for r in out if not r["y"]) == 20
