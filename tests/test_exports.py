@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from carteira.plans import clustering, rfv
-from carteira.sources import files
+from carteira.sources import delivered_csv, files
 from carteira.sources.schemas import PURCHASES
 from carteira.sources.versions import newest_version
 
@@ -33,19 +33,31 @@ def test_exports_keep_every_value_and_replace_the_earlier_one(spark, tmp_path):
         assert [d for d in os.listdir(newest) if "=" in d] == ["segment=CAA"]
 
 
-def test_segments_from_csv_equal_those_of_the_table(spark, tmp_path):
-    # made-up purchases with awkward codes, times of day and missing values
-    codes = ["a,b", '"', "x\ny", "x\r\ny", " outer ", "", None, "\\", "é"]
-    rows = [
-        (i % 12 if i % 17 else None, codes[i % 9], dt.datetime(2021, 1 + i % 12, 3, i % 24, 5, 7, i) if i % 13 else None, i / 7 if i % 11 else None, dt.datetime(2021, 12, 1))
-        for i in range(90)
+def test_segments_from_ordinary_csv_equal_those_of_the_table(spark, tmp_path):
+    # made-up purchases: a file with plain dates, one with times, and lines that can't be read
+    head = "ID_cliente,CodigoCompra,DiaCompra,ValorTotal,ingested_at\n"
+    first = [f"{i % 9},c{i},2021-{1 + i % 12:02}-03,{i / 7},2021-12-01" for i in range(40)] + ["1,x,2021-02-30,1,2021-12-01", "1,x,2021-02-03,12x,2021-12-01"]
+    second = [
+        '1,"a,b",2021/03/05 14:07,0.1,2021-12-01', '2,"say ""hi""\nthere",2021/3/5,-2.5,2021-12-01', "3, outer ,2021-03-05T14:07:09.123456,,2021-12-01",
+        '4,"",2021-03-05 14:07:09,1e3,2021-12-01', ",,,,", "5,short", "6,date,05.03.2021,1,2021-12-01",
+    ]
+    (tmp_path / "delivery").mkdir()
+    for name, lines in (("a.csv", first), ("b.csv", second)):
+        (tmp_path / "delivery" / name).write_text(head + "\n".join(lines) + "\n", encoding="utf-8")
+    day = dt.datetime(2021, 12, 1)
+    rows = [(i % 9, f"c{i}", dt.datetime(2021, 1 + i % 12, 3), i / 7, day) for i in range(40)] + [
+        (1, "a,b", dt.datetime(2021, 3, 5, 14, 7), 0.1, day), (2, 'say "hi"\nthere', dt.datetime(2021, 3, 5), -2.5, day),
+        (3, " outer ", dt.datetime(2021, 3, 5, 14, 7, 9, 123456), None, day), (4, "", dt.datetime(2021, 3, 5, 14, 7, 9), 1000.0, day),
+        (None, None, None, None, None),
+    ]
+    read = delivered_csv.read_delivery(spark, str(tmp_path / "delivery"), PURCHASES, str(tmp_path / "unreadable"))
+    assert read.schema == PURCHASES and _rows(read) == sorted(rows, key=str)
+    aside = spark.read.json(str(tmp_path / "unreadable")).collect()
+    assert sorted((r["file"][-5:], r["reason"]) for r in aside) == [
+        ("a.csv", "DiaCompra: 2021-02-30"), ("a.csv", "ValorTotal: 12x"), ("b.csv", "DiaCompra: 05.03.2021"), ("b.csv", "wrong number of values"),
     ]
-    table = spark.createDataFrame(rows, PURCHASES)
-    files.export_csv(table.repartition(3), str(tmp_path / "delivery"))
-    back = files.import_csv(spark, str(tmp_path / "delivery"), PURCHASES)
-    assert _rows(back) == sorted(rows, key=str)
     got = rfv.segment_csv(spark, str(tmp_path / "delivery"), str(tmp_path / "out"))
-    want = rfv.rfv.segment(table)
+    want = rfv.rfv.segment(spark.createDataFrame(rows, PURCHASES))
     assert got.dtypes == want.dtypes
     # Sums of amounts may differ in the last digit, by the order of the rows.
     digits = lambda df: _rows(df.withColumn("Valor", F.round("Valor", 9)))
