@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carteira.operators import models, sampling
 from carteira.operators.isolation import IsolationForest
-from carteira.plans.splits import modelling_holdout
+from carteira.plans.splits import modelling_holdout, train_valid_test
 from carteira.sources import tables
 
 SEED = 0
@@ -58,10 +58,12 @@ def preprocessing_pipeline(components: int = 5, seed: int = SEED) -> Pipeline:
 
 
 def credit_preprocessing_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the preprocessing pipeline on a 10% sample of the training split (stratified 70/30
-    by ``mau``) and flag anomalous training and test rows."""
-    df = tables.credit_records(spark, tables_dir)
-    split = sampling.split_fractions(df, [("train", 0.7), ("test", 0.3)], seed=SEED, stratify_by=[models.LABEL])
+    """Fit the preprocessing pipeline on a tenth of the training rows and flag anomalous training and test rows.
+
+    The training, validation and test parts hold 60, 20 and 20 percent of the records; validation
+    rows stay untouched for later models.
+    """
+    split = train_valid_test(tables.credit_records(spark, tables_dir)).where(F.col("split") != "validation")
     train = split.where(F.col("split") == "train").drop("split")
     n_fit = sampling.round_half_up(0.1 * train.count())
     fitted = preprocessing_pipeline().fit(sampling.sample_exact(train, n_fit, SEED))

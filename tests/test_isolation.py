@@ -16,6 +16,8 @@ from carteira.operators.isolation import (
     grow_tree,
     mean_path_lengths,
 )
+from carteira.plans import anomaly, splits
+from carteira.sources import tables
 
 
 def _rows():
@@ -81,3 +83,19 @@ def test_empty_training_set_gives_a_usable_model(spark):
     rows = spark.createDataFrame([(1, Vectors.dense([1.0, 2.0]))], schema)
     out = model.transform(rows).collect()
     assert len(out) == 1 and out[0]["isolation_score"] is not None
+
+
+def test_preprocessing_flags_the_parts_of_the_common_split(spark, sf0001):
+    found = anomaly.credit_preprocessing_fit(spark, sf0001)
+    parts = splits.train_valid_test(tables.credit_records(spark, sf0001)).where("split != 'validation'")
+    key = ["index", "data_ref", "split", "mau"]
+    assert found.select(key).exceptAll(parts.select(key)).count() == 0
+    assert found.count() == parts.count()
+    flagged = found.where("split = 'train' and anomaly = -1").count() / parts.where("split = 'train'").count()
+    assert 0.02 < flagged < 0.25  # the threshold was learned on a tenth of them
+
+
+def test_filter_removes_the_most_abnormal_tenth(spark, sf0001):
+    kept = anomaly.outlier_filter(spark, sf0001).count()
+    modelling = splits.modelling_holdout(tables.credit_records(spark, sf0001)).where("part = 'modelling'").count()
+    assert 0.88 * modelling <= kept <= 0.92 * modelling
