@@ -10,7 +10,9 @@ one. A page with more than a little text outside the winning paths keeps its own
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
@@ -48,29 +50,51 @@ _SIDE_WORDS = frozenset(
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
 
-def text_runs(html: str | None) -> Iterator[tuple[str, bool, str, bool]]:
-    """Text in page order: its container's path, whether it is beside the article, the text, whether it is in a main heading.
+@dataclass(frozen=True)
+class Mark:
+    """An element that may stand beside the article, by its tag or by a word in its class, id or role."""
 
-    Blocks are set apart by blanks; references are decoded.
-    """
-    html = html or ""
-    stack: list[tuple[str, str, bool, bool]] = []
-    done = 0
+    number: int
+    tag: str
+    sure: bool
+
+
+@dataclass(frozen=True)
+class Run:
+    """A piece of text with its container's path, the marked elements around it, and whether it is in a main heading."""
+
+    path: str
+    marks: tuple[Mark, ...]
+    text: str
+    heading: bool = False
+
+
+def _mark(number: int, tag: str, attributes: list[tuple[str, str]], in_article: bool) -> Mark | None:
+    if tag in _SIDE_TAGS and not (tag == "header" and in_article):
+        return Mark(number, tag, tag != "form")
+    if tag in ("html", "body", "main", "article"):  # their classes describe the page, as in "post category-social"
+        words = {w for _, value in attributes for w in value.lower().split()} if tag == "article" else set()
+    else:
+        words = {w for _, value in attributes for w in re.split(r"[^a-z]+", value.lower())}
+    return None if words.isdisjoint(_SIDE_WORDS) else Mark(number, tag, False)
 
-    def run(end: int) -> tuple[str, bool, str, bool]:
-        path, side = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-        return path, side, unescape(html[done:end]), bool(stack) and stack[-1][3]
 
+def text_runs(html: str | None) -> Iterator[Run]:
+    """Text in page order. Blocks are set apart by blanks; references are decoded."""
+    html = html or ""
+    stack: list[tuple[str, str, tuple[Mark, ...], bool]] = []
+    top = ("", "", (), False)
+    done = count = 0
     for token in _TOKEN.finditer(html):
+        _, path, marks, heading = stack[-1] if stack else top
         if token.start() > done:
-            yield run(token.start())
+            yield Run(path, marks, unescape(html[done : token.start()]), heading)
         done = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
-        path, side = (stack[-1][1], stack[-1][2]) if stack else ("", False)
         if tag not in _INLINE:
-            yield path, side, " ", False
+            yield Run(path, marks, " ")
         if token["close"]:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == tag:
@@ -81,32 +105,57 @@ def text_runs(html: str | None) -> Iterator[tuple[str, bool, str, bool]]:
         elif tag not in _EMPTY and not token["attributes"].endswith("/"):
             if tag in _SELF_CLOSING and stack and stack[-1][0] == tag:
                 stack.pop()
-                path, side = (stack[-1][1], stack[-1][2]) if stack else ("", False)
+                _, path, marks, heading = stack[-1] if stack else top
             names = [(k.lower(), a or b or c) for k, a, b, c in _CLASS.findall(token["attributes"])] if token["attributes"] else []
-            words = {w for _, value in names for w in re.split(r"[^a-z]+", value.lower())}
+            count += 1
+            mark = _mark(count, tag, names, "/article" in path or "/main" in path) if names or tag in _SIDE_TAGS else None
             if tag in _CONTAINERS:
                 classes = sorted({re.sub(r"[\d_/-]+", "", c).lower() for k, value in names if k == "class" for c in value.split()} - {""})
                 path = f"{path}/{'.'.join([tag, *classes])}"
-            heading = tag == "h1" or (tag not in _CONTAINERS and bool(stack) and stack[-1][3])
-            stack.append((tag, path, side or tag in _SIDE_TAGS or (tag != "body" and not words.isdisjoint(_SIDE_WORDS)), heading))
+            heading = tag == "h1" or (tag not in _CONTAINERS and heading)
+            stack.append((tag, path, (*marks, mark) if mark else marks, heading))
     if done < len(html):
-        yield run(len(html))
+        _, path, marks, heading = stack[-1] if stack else top
+        yield Run(path, marks, unescape(html[done:]), heading)
+
 
+def article_runs(html: str | None) -> list[Run]:
+    """The text that isn't beside the article.
 
-def article_path(runs: list[tuple[str, bool, str, bool]], winners: Iterable[str] = ()) -> str:
+    A class name such as "has-sidebar" can mark what holds the whole article, and so can a form. An
+    element with more than half of the page's text is no side matter if it has the main heading, if it
+    is a form, or if there is no text outside marked elements.
+    """
+    runs = list(text_runs(html))
+    total = rest = 0
+    held: Counter[Mark] = Counter()
+    headed = set()
+    for run in runs:
+        size = len(run.text.strip())
+        total += size
+        rest += 0 if run.marks else size
+        for mark in run.marks:
+            held[mark] += size
+        if run.heading and size:
+            headed.update(run.marks)
+    article = {m for m, size in held.items() if not m.sure and 2 * size > total and (m in headed or m.tag == "form" or not rest)}
+    return [run for run in runs if article.issuperset(run.marks)]
+
+
+def article_path(runs: list[Run], winners: Iterable[str] = ()) -> str:
     """The container of a page's article; an empty path stands for the whole page.
 
     That is the first of ``winners`` that holds nearly all text, or else the innermost such
-    container. Containers around it are taken instead if they are an article or have text of
-    their own; the body only if it has the main heading.
+    container. Containers around it are taken instead if they are an article, have the main heading or
+    have further text; the body only if the article has no heading or element of its own.
     """
     own: dict[str, int] = {}
     headed = set()
-    for path, side, text, heading in runs:
-        if not side and (size := len(text.strip())):
-            own[path] = own.get(path, 0) + size
-            if heading:
-                headed.add(path)
+    for run in runs:
+        if size := len(run.text.strip()):
+            own[run.path] = own.get(run.path, 0) + size
+            if run.heading:
+                headed.add(run.path)
     held = {"": own.get("", 0)}
     for path in own:
         while path not in held:
@@ -121,21 +170,22 @@ def article_path(runs: list[tuple[str, bool, str, bool]], winners: Iterable[str]
     while around:
         around = around.rpartition("/")[0]
         tag = around.rpartition("/")[2].partition(".")[0]
-        if around in headed or tag == "article" or (around in own and tag not in ("", "body")):
+        whole = re.search(r"/(article|main)\b", best) or any(f"{path}/".startswith(f"{best}/") for path in headed)
+        if around in headed or tag == "article" or (held[around] > held[best] and not (whole and tag in ("", "body"))):
             best = around
     return best
 
 
 def main_text(html: str | None, winners: Iterable[str] = ()) -> str:
     """Text of the article, single blanks between words."""
-    runs = list(text_runs(html))
+    runs = article_runs(html)
     best = article_path(runs, winners)
-    return " ".join("".join(text for path, side, text, _ in runs if not side and f"{path}/".startswith(f"{best}/")).split())
+    return " ".join("".join(run.text for run in runs if f"{run.path}/".startswith(f"{best}/")).split())
 
 
 @F.pandas_udf(T.StringType())
 def _vote(pages: pd.Series) -> pd.Series:
-    return pages.map(lambda html: article_path(list(text_runs(html))) or None, na_action="ignore")
+    return pages.map(lambda html: article_path(article_runs(html)) or None, na_action="ignore")
 
 
 @F.pandas_udf(T.StringType())
