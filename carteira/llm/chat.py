@@ -44,9 +44,9 @@ def _image_tokens(part: Column) -> Column:
     return side("width") * side("height")
 
 
-#: For each part type: its text in the prompt, and its tokens besides that text.
+#: For each part type: its text in the prompt (escaped later), and its tokens besides that text.
 VISITORS = {
-    "text": (lambda part: escape(part["text"]), lambda part: F.lit(0)),
+    "text": (lambda part: part["text"], lambda part: F.lit(0)),
     "image": (lambda part: F.lit("<|image|>"), _image_tokens),
     "audio": (lambda part: F.lit("<|audio|>"), lambda part: F.ceil(F.coalesce(part["seconds"], F.lit(0.0)) * AUDIO_RATE)),
     "document": (lambda part: F.lit("<|document|>"), lambda part: F.coalesce(part["pages"], F.lit(1)) * PAGE_TOKENS),
@@ -60,6 +60,20 @@ def _visit(part: Column, which: int, otherwise: Column) -> Column:
     return out
 
 
+def _content(parts: Column) -> Column:
+    """The parts in order. Text that follows on text is escaped together, so that no control string arises between them."""
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+
+    def add(seen: Column, part: Column) -> Column:
+        own = F.coalesce(_visit(part, 0, F.lit("")), F.lit(""))
+        is_text = (part["type"] == "text") | (own == "")
+        return F.when(F.coalesce(is_text, F.lit(True)), F.struct(seen["done"].alias("done"), F.concat(seen["open"], own).alias("open"))).otherwise(
+            F.struct(F.concat(seen["done"], escape(seen["open"]), own).alias("done"), F.lit("").alias("open"))
+        )
+
+    return F.aggregate(parts, start, add, lambda seen: F.concat(seen["done"], escape(seen["open"])))
+
+
 def format_turns(turns: DataFrame) -> DataFrame:
     """Format each turn of each conversation; a conversation is its turns' texts in order.
 
@@ -75,7 +89,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
         fields = [name.split(":") for name in PART[7:-1].split(",")]
         values = {"type": F.lit("text"), "text": F.col("text")}
         parts = F.array(F.struct(*[values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in fields]))
-    content = F.array_join(F.transform(parts, lambda p: _visit(p, 0, F.lit(""))), "")
+    content = _content(parts)
     listed = F.filter(
         F.transform(
             parts,

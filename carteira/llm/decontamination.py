@@ -54,6 +54,7 @@ class Suffixes:
         key = np.ascontiguousarray(np.column_stack([table, items_of]).astype(">u4")).view(f"S{4 * window + 4}")[:, 0]
         _, once = np.unique(key, return_index=True)
         self.item, self.length, table = items_of[once], lengths[once], table[once]
+        self.offset = (starts - begins[items_of])[once]
         self.low = np.ascontiguousarray(table.astype(">u4")).view(f"S{4 * window}")[:, 0]
         table[np.arange(window)[None, :] >= self.length[:, None]] = 0xFFFFFFFF
         self.high = np.ascontiguousarray(table.astype(">u4")).view(f"S{4 * window}")[:, 0]
@@ -87,12 +88,13 @@ class Suffixes:
             return out
         times = (last - first)[hits]
         places = suffixes[np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first[hits], times)]
-        item, length = np.repeat(self.item[hits], times), np.repeat(self.length[hits], times)
+        item, length, offset = (np.repeat(x[hits], times) for x in (self.item, self.length, self.offset))
         order = np.lexsort((places, item, row[places]))
-        places, item, length = places[order], item[order], length[order]
-        # A window that begins inside the one before it, in the same row and item, extends it.
+        places, item, length, offset = places[order], item[order], length[order], offset[order]
+        # A window extends the one before it if it follows as far behind in the item as in the text.
         fresh = np.ones(len(places), bool)
         fresh[1:] = (row[places[1:]] != row[places[:-1]]) | (item[1:] != item[:-1]) | (places[1:] > places[:-1] + length[:-1])
+        fresh[1:] |= np.diff(places) != np.diff(offset)
         opens = np.flatnonzero(fresh)
         closes = np.append(opens[1:], len(places)) - 1
         for o, c in zip(opens, closes, strict=True):

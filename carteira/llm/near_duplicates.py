@@ -310,7 +310,9 @@ def near_duplicates(documents: DataFrame, percent: int = 85, plan: SketchPlan =
         )
     )
     band = lambda i: F.xxhash64(F.lit(i), F.substring("sketch", i * plan.rows + 1, plan.rows))
-    keys = nodes.select("node", F.explode(F.array(*[band(i) for i in range(plan.bands)])).alias("bucket"))
+    # Different sets of n shingles overlap by n / (n + 1) at most: smaller ones link with no other set.
+    able = nodes.where(F.col("n_shingles") * (100 - percent) >= percent)
+    keys = able.select("node", F.explode(F.array(*[band(i) for i in range(plan.bands)])).alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(keys.join(shared, "bucket").select("bucket", "node", "members"))
 

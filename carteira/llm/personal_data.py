@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carteira.llm.spans import Spans
 from carteira.llm.stored import prepare_workers
 
 
@@ -130,14 +131,14 @@ def judged_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int
     lower = text.lower()
     values = set(_credentials(text)) if any(word in lower for word in _CREDENTIAL_PARTS) else set()
     keys = {m.span() for m in _KEY.finditer(text)} if any(opening in text for opening in _PREFIXES) else set()
-    spans = numbers | values | keys
+    spans, fixed = numbers | values | keys, Spans((start, end) for start, _, end in taken)
     for found in _TOKEN.finditer(text):
         word, start, end = found.group(), found.start(), found.end()
-        if _DIGIT.search(word) and not word.isdigit() and not any(a < end and start < b for a, _, b in taken):
+        if _DIGIT.search(word) and not word.isdigit() and not fixed.touch(start, end):
             spans.add((start, end))
     out, done = [], 0
     for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
-        if end <= done or any(a <= start and end <= b for a, _, b in taken):
+        if end <= done or fixed.hold(start, end):
             continue
         done = end
         word, before = text[start:end], text[max(0, start - LOOK_BACK) : start]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carteira.llm.labels import held_out
+from carteira.llm.spans import Spans
 from carteira.llm.stored import prepare_workers
 
 #: Lookalikes of Latin letters in Cyrillic and Greek, some only as capitals, and digits and signs used as letters.
@@ -37,12 +39,23 @@ LONGEST_STEM = 8
 LEAST_PRECISION = 0.8
 
 _FOLD = str.maketrans({chr(c): " " for c in range(128) if not chr(c).isalpha()} | LOOKALIKES)
+#: Characters that don't show, and accents written on their own.
+_UNSEEN = re.compile("[\u00ad\u0300-\u036f\u180e\u200b-\u200f\u2060\ufeff]+")
+_NO_LETTER = re.compile(r"[^\w ]")
 _WORD = re.compile(r"[^\W\d_]{4,}")
 
 
 def fold(text: str | None) -> str:
-    """Words in lower case with lookalikes resolved, a blank before and after each."""
-    return f" {(text or '').lower().translate(_FOLD)} "
+    """Words in lower case with lookalikes resolved, a blank before and after each.
+
+    Signs of every script count as blanks. Letters of other widths or styles become plain ones, and
+    characters that don't show are dropped.
+    """
+    text = text or ""
+    if text.isascii():
+        return f" {text.lower().translate(_FOLD)} "
+    plain = _UNSEEN.sub("", unicodedata.normalize("NFKC", text).lower())
+    return f" {_NO_LETTER.sub(' ', plain.translate(_FOLD))} "
 
 
 def _terms(text: str | None) -> set[str]:
@@ -108,8 +121,8 @@ class Lexicon:
         found = [(end - size + 1, end, weight) for end, (size, weight) in self.automaton.iter(folded)] if len(self.automaton) else []
         if not found:
             return 0.0
-        excused = [(start, end) for start, end, weight in found if weight is None]
-        total = sum(w for s, e, w in found if w is not None and not any(a <= s and e <= b + 1 for a, b in excused))
+        excused = Spans((start, end + 1) for start, end, weight in found if weight is None)
+        total = sum(w for s, e, w in found if w is not None and not excused.hold(s, e))
         return max(total, 0.0) / math.log(math.e + len(folded) / 1000)
 
     def score(self, text: str | None) -> float:
