@@ -29,6 +29,9 @@ INCOME_TYPES = ["Empregado", "Autônomo", "Aposentado", "Servidor público", "Bo
 INCOME_MERGED = "St. ser.pub/bols."
 INCOME_MERGE_FROM = ["Bolsista", "Servidor público"]
 
+#: Rows without income take no part in fitting.
+HAS_INCOME = "renda IS NOT NULL AND NOT isnan(renda)"
+
 SMALL_MODEL = ["posse_de_imovel", "tempo_emprego", "renda", "sexo", "tipo_renda"]
 
 
@@ -99,14 +102,15 @@ class ScorecardSpec:
                 cols.append(f"CAST({source(v)} AS DOUBLE) AS __f{i}")
         return "SELECT *, " + ", ".join(cols) + " FROM __THIS__"
 
+    def variable_columns(self) -> dict[str, list[str]]:
+        """The model inputs of every variable."""
+        return {
+            v: [f"__f{i}_{j}" for j in range(len(self.levels[v]) - 1)] if v in self.levels else [f"__f{i}"]
+            for i, v in enumerate(self.variables)
+        }
+
     def feature_columns(self) -> list[str]:
-        out = []
-        for i, v in enumerate(self.variables):
-            if v in self.levels:
-                out += [f"__f{i}_{j}" for j in range(len(self.levels[v]) - 1)]
-            else:
-                out.append(f"__f{i}")
-        return out
+        return [c for own in self.variable_columns().values() for c in own]
 
 
 def fitted_levels(prepared: DataFrame, variables: Sequence[str]) -> dict[str, list[str]]:
@@ -166,6 +170,22 @@ class FittedScorecard:
         helpers = [c for c in out.columns if c.startswith("__")]
         return out.drop(*helpers)
 
+    def with_penalties(self, df: DataFrame, fitted_on: DataFrame) -> DataFrame:
+        """Add ``penalties``: how much each variable moves a row's log-odds of default away from the average.
+
+        The average is that of ``fitted_on``, the rows that the scorecard was fitted on. A map from
+        variable to penalty; a variable that cannot be read has a null.
+        """
+        inputs = self.spec.feature_columns()
+        seen = self.model.stages[0].transform(fitted_on.where(HAS_INCOME))
+        means = seen.agg(*[F.avg(c).alias(c) for c in inputs]).first()
+        weights = dict(zip(inputs, [float(c) for c in self.glm.coefficients], strict=True))
+        entries = []
+        for variable, own in self.spec.variable_columns().items():
+            moved = [F.lit(weights[c]) * (F.col(c) - F.lit(means[c])) for c in own]
+            entries += [F.lit(variable), sum(moved, F.lit(0.0))]
+        return self.model.stages[0].transform(df).withColumn("penalties", F.create_map(*entries)).drop(*inputs)
+
     def save(self, path: str) -> None:
         self.model.write().save(path)
 
@@ -183,7 +203,7 @@ def fit(
     prepared = prepare(df, extra_replacements).where(F.col("renda").isNotNull())
     spec = ScorecardSpec(variables, fitted_levels(prepared, variables))
     features = spec.feature_columns()
-    train = df.where(~F.isnan("renda") & F.col("renda").isNotNull()).withColumn("__label", F.col(label).cast("double"))
+    train = df.where(HAS_INCOME).withColumn("__label", F.col(label).cast("double"))
     pipeline = Pipeline(
         stages=[
             SQLTransformer(statement=spec.feature_sql(extra_replacements)),
