@@ -107,7 +107,8 @@ def pairwise_density(spark: SparkSession, tables_dir: str, grid: int = 10) -> Da
             bins[c] = F.when(vals[c].isNotNull(), F.lit(1))
         else:
             raw = F.floor(F.lit(grid) * (vals[c] - F.lit(lo)) / F.lit(hi - lo)) + 1
-            bins[c] = F.least(F.lit(grid), raw).cast("int")
+            # least() passes over nulls, which would put missing values into the last bin.
+            bins[c] = F.when(raw.isNotNull(), F.least(F.lit(grid), raw)).cast("int")
     combos = df.groupBy(F.col(LABEL).alias("mau"), *[bins[c].alias(c) for c in NUMERIC]).agg(F.count(F.lit(1)).alias("n"))
     pairs = [
         F.struct(F.lit(a).alias("x_col"), F.lit(b).alias("y_col"), F.col(a).alias("x_bin"), F.col(b).alias("y_bin"))
