@@ -98,9 +98,12 @@ def _encoder(definition: str) -> WordEncoder:
 
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
+IDS = pa.field("ids", pa.list_(pa.int32()))
 
 
-def _token_batches(definition, capacity: int):
+def _token_batches(definition, capacity: int, with_ids: bool):
+    schema = PIECES.append(IDS) if with_ids else PIECES
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
         for batch in batches:
@@ -109,8 +112,10 @@ def _token_batches(definition, capacity: int):
                 ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 for part, start in enumerate(range(0, len(ids), capacity)):
                     own = ids[start : start + capacity]
-                    rows.append((doc_id, part, start, len(own), zlib.crc32(own.tobytes())))
-            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows) if rows else [[]] * 5, PIECES)], schema=PIECES)
+                    row = (doc_id, part, start, len(own), zlib.crc32(own.tobytes()))
+                    rows.append((*row, own.view("<i4")) if with_ids else row)
+            columns = zip(*rows) if rows else [[]] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, schema)], schema=schema)
 
     return run
 
@@ -161,14 +166,14 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return bins, offsets
 
 
-def packed_sequences(documents: DataFrame, tokenizer_json: str, capacity: int = 4096) -> DataFrame:
+def packed_sequences(documents: DataFrame, tokenizer_json: str, capacity: int = 4096, with_ids: bool = False) -> DataFrame:
     """Tokenise documents and place them into sequences of at most ``capacity`` tokens.
 
     ``documents`` needs ``doc_id`` and ``text``; ``tokenizer_json`` is a tokenizer file whose
     vocabulary drops blanks. Each document ends with the id 1; a null text has that id alone.
     Only a document longer than a sequence is cut. Returns for every piece ``doc_id``, ``piece``,
-    ``start`` and ``length`` in tokens, ``ids_crc32``, ``sequence_id`` and ``offset``. Repeated rows
-    are packed as often as they occur.
+    ``start`` and ``length`` in tokens, ``ids_crc32``, ``sequence_id`` and ``offset``, and on request
+    the token ids themselves in ``ids``. Repeated rows are packed as often as they occur.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
@@ -177,7 +182,7 @@ def packed_sequences(documents: DataFrame, tokenizer_json: str, capacity: int =
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
     parts = stored(
         documents.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(_token_batches(definition, capacity), columns)
+        .mapInArrow(_token_batches(definition, capacity, with_ids), f"{columns}, ids array<int>" if with_ids else columns)
         .withColumn("serial", F.monotonically_increasing_id())
     )
     groups = parts.count() // GROUP_ROWS + 1
@@ -185,10 +190,14 @@ def packed_sequences(documents: DataFrame, tokenizer_json: str, capacity: int =
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("serial")
         bins, offsets = best_two_fit(rows["length"].to_numpy(), capacity)
-        return rows.assign(sequence_id=bins * groups + rows["group"], offset=offsets).drop(columns=["serial", "group"])
+        return rows.assign(sequence_id=bins * groups + rows["group"], offset=offsets).drop(columns="group")
 
     group = F.pmod(F.xxhash64("serial"), F.lit(groups))
-    return parts.withColumn("group", group).groupBy("group").applyInPandas(pack, f"{columns}, sequence_id long, offset long")
+    placed = parts.drop("ids").withColumn("group", group).groupBy("group").applyInPandas(
+        pack, f"{columns}, serial long, sequence_id long, offset long"
+    )
+    # Lengths are enough to find a place, so the ids themselves never enter a group.
+    return (placed.join(parts.select("serial", "ids"), "serial") if with_ids else placed).drop("serial")
 
 
 def packed_documents(spark, tables_dir: str) -> DataFrame:
