@@ -11,7 +11,7 @@ string's features. Votes and features are small bit patterns, so only their coun
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carteira.llm.spans import Spans
-from carteira.llm.stored import prepare_workers
+from carteira.llm.stored import prepare_workers, stored
 
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -218,20 +218,19 @@ def fit_span_classifier(counts: pd.DataFrame) -> np.ndarray:
     return weights
 
 
-def find_personal_data(documents: DataFrame) -> DataFrame:
+def find_personal_data(documents: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Find personal data in every text.
 
-    ``documents`` needs ``text``. Returns ``row`` (all its columns), ``fixed`` and ``spans``: lists
+    ``documents`` needs ``text``. Returns ``row`` (its columns, or those to ``keep``), ``fixed`` and ``spans``: lists
     of start, kind and end in code points, ordered by start and then kind, without and with the
     strings that the classifier accepts. A null or empty text has none.
     """
     prepare_workers(documents.sparkSession)
-    row = F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("row")
-    texts = documents.select(F.col("text").cast("string").alias("text"))
-    judged = texts.select(F.explode(_scan("text")["judged"]).alias("s"))
+    row = F.struct(*[documents[f"`{c}`"] for c in keep or documents.columns]).alias("row")
+    scanned = stored(documents.select(row, _scan(F.col("text").cast("string")).alias("found")))
+    judged = scanned.select(F.explode("found.judged").alias("s"))
     counts = judged.groupBy("s.votes", "s.features").agg(F.count("*").alias("n")).toPandas()
     weights = fit_span_classifier(counts.sort_values(["votes", "features"]))
-    scanned = documents.select(row, _scan(F.col("text").cast("string")).alias("found"))
 
     def accepted(span: Column) -> Column:
         total = F.lit(float(weights[0]))
@@ -268,7 +267,7 @@ def _listed(spans: str) -> Column:
 
 def personal_data_report(spark, tables_dir: str) -> DataFrame:
     """How much personal data of each kind every document holds, and where it stands."""
-    found = find_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    found = find_personal_data(spark.read.parquet(f"{tables_dir}/documents.parquet"), keep=["doc_id"])
     count = lambda kind: F.size(F.filter("fixed", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
     return found.select(
         "row.doc_id", *map(count, KINDS[:4]), F.sha2(_listed("fixed"), 256).alias("base_sha256"), _listed("spans").alias("spans")
