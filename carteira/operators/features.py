@@ -8,17 +8,22 @@ Python per row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carteira.functions.stats import normal_quantile
-from carteira.operators.quantiles import add_buckets, bucket_expr, exact_quantiles, valid_value
+from carteira.operators.quantiles import add_buckets, exact_quantiles, valid_value
 from carteira.session import materialize
 
 MISSING_TEXT = "missing_value"
+#: Groups of neighbouring values whose sums the driver holds while k-means runs.
+GROUPS = 100_000
 
 
 def impute_constant(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
@@ -121,6 +126,60 @@ def normal_scores(df: DataFrame, grids: dict[str, list[float] | None], prefix: s
     return out
 
 
+class SortedSums:
+    """Counts and sums of a column's values between any borders.
+
+    ``values`` has ``c`` (the column), ``x`` (each distinct value once) and ``n`` (its rows). The
+    driver holds the sums of about ``GROUPS`` groups of neighbouring values, however many values
+    there are, and fetches the values of a group only while a border cuts it.
+    """
+
+    def __init__(self, values: DataFrame):
+        size = math.ceil(values.count() / GROUPS) or 1
+        ranges = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = values.repartitionByRange(ranges, "c", "x").withColumn("range", F.spark_partition_id())
+        place = F.row_number().over(Window.partitionBy("c", "range").orderBy("x")) - 1
+        self.values = materialize(ranged.withColumn("part", F.floor(place / size)))
+        groups = self.values.groupBy("c", "range", "part").agg(
+            F.min("x").alias("least"), F.max("x").alias("most"), F.sum("n").alias("n"), F.sum(F.col("x") * F.col("n")).alias("total")
+        ).withColumn("mean", F.least(F.greatest(F.col("total") / F.col("n"), "least"), "most"))
+        self.groups = {c: own.sort_values("least") for c, own in groups.toArrow().to_pandas().groupby("c")}
+        # Long doubles, as the sum of a few values is a difference of two large totals.
+        self.before = {
+            c: np.vstack([np.zeros(2), np.cumsum(own[["n", "total"]].to_numpy(np.longdouble), axis=0)]) for c, own in self.groups.items()
+        }
+        self.cut: dict[tuple, pd.DataFrame] = {}
+
+    def between(self, borders: dict[str, list[float]], whole: bool) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """Counts and sums of the values below the first border, between the others and from the last one on.
+
+        With ``whole`` no group is cut: all its values count as their mean.
+        """
+        below, cut = {c: [self.before[c][0]] for c in borders}, []
+        for c, own in borders.items():
+            for border in own:
+                at = int(np.searchsorted(self.groups[c]["mean" if whole else "least"], border))
+                if not whole and at and self.groups[c]["most"].iloc[at - 1] >= border:
+                    at -= 1
+                    cut.append((c, len(below[c]), border, (c, *self.groups[c][["range", "part"]].iloc[at].tolist())))
+                below[c].append(self.before[c][at])
+            below[c].append(self.before[c][-1])
+        self._fetch({key for *_, key in cut})
+        for c, i, border, key in cut:
+            own = self.cut[key][self.cut[key]["x"] < border]
+            below[c][i] = below[c][i] + [own["n"].sum(), (own["x"] * own["n"]).sum()]
+        return {c: tuple(np.diff(np.array(rows), axis=0).T) for c, rows in below.items()}
+
+    def _fetch(self, wanted: set[tuple]) -> None:
+        """Hold the values of exactly the wanted groups."""
+        missing = wanted - self.cut.keys()
+        self.cut = {key: own for key, own in self.cut.items() if key in wanted}
+        if missing:
+            keys = self.values.sparkSession.createDataFrame(sorted(missing), "c string, range int, part long")
+            rows = self.values.join(F.broadcast(keys), ["c", "range", "part"]).toArrow().to_pandas()
+            self.cut |= dict(iter(rows.groupby(["c", "range", "part"])))
+
+
 def fit_kmeans_1d(
     df: DataFrame, columns: Sequence[str], k: int = 5, max_iter: int = 1000
 ) -> dict[str, list[float]]:
@@ -128,8 +187,8 @@ def fit_kmeans_1d(
 
     Starts from evenly spaced exact quantiles, assigns values to the nearest centre and
     recomputes means until no value changes its centre: at the end every value is nearest its
-    own centre and every centre is the mean of its values. Repeated values are collapsed first,
-    so an iteration reads each distinct value once. ``k`` is capped by the number of distinct
+    own centre and every centre is the mean of its values. Iterations work on the sums of small
+    groups of neighbouring values, and read only those values whose group a border cuts. ``k`` is capped by the number of distinct
     values. Raises an error if values still move after ``max_iter`` iterations.
     """
     cols = list(columns)
@@ -149,24 +208,23 @@ def fit_kmeans_1d(
             least = [r["x"] for r in values.where(F.col("c") == c).orderBy("x").limit(k).collect()]
             init = sorted([*init, *[v for v in least if v not in init][: wanted - len(init)]])
         centres[c] = init
-    sizes = None
-    for _ in range(max_iter):
-        nearest = F.coalesce(*[F.when(F.col("c") == c, bucket_expr(F.col("x"), midpoints(m))) for c, m in centres.items() if m], F.lit(0))
-        rows = (
-            values.groupBy("c", nearest.alias("b"))
-            .agg(F.sum("n").alias("n"), (F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("mean"))
-            .collect()
-        )
-        # Centres divide the line into intervals: equal sizes mean that no value has moved.
-        now = {(r["c"], r["b"]): r["n"] for r in rows}
-        if now == sizes:
-            return centres
-        sizes = now
-        centres = {c: list(m) for c, m in centres.items()}
-        for r in rows:
-            centres[r["c"]][r["b"]] = r["mean"]
-        centres = {c: sorted(m) for c, m in centres.items()}
-    raise RuntimeError(f"k-means has not settled after {max_iter} iterations")
+    sums = SortedSums(values)
+    # Whole groups first, which needs no further look at the values, then every value by itself.
+    for whole in (True, False):
+        sizes = None
+        for _ in range(max_iter):
+            inside = sums.between({c: midpoints(m) for c, m in centres.items() if m}, whole)
+            # Centres divide the line into intervals: equal sizes mean that no value has moved.
+            now = {c: counts.tolist() for c, (counts, _) in inside.items()}
+            if now == sizes:
+                break
+            sizes = now
+            for c, (counts, totals) in inside.items():
+                centres[c] = sorted(float(t / n) if n else m for m, n, t in zip(centres[c], counts, totals, strict=True))
+        else:
+            if not whole:
+                raise RuntimeError(f"k-means has not settled after {max_iter} iterations")
+    return centres
 
 
 def midpoints(centres: Sequence[float]) -> list[float]:

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from carteira.operators import features
 from carteira.operators.features import fit_kmeans_1d
 from carteira.operators.ordered import running_totals
 from carteira.operators.sampling import sample_exact, split_exact
@@ -87,3 +88,17 @@ def test_k_means_reaches_a_fixed_point(spark):
     assert np.allclose([x[nearest == i].mean() for i in range(5)], found)
     with pytest.raises(RuntimeError):
         fit_kmeans_1d(spark.createDataFrame(rows), ["x"], max_iter=1)
+
+
+def test_k_means_takes_few_spark_jobs_and_settles_on_true_means(spark, monkeypatch):
+    """Slow centres don't start a job each time they move, also where groups hold many values."""
+    monkeypatch.setattr(features, "GROUPS", 500)
+    x = np.sort(np.random.default_rng(1).lognormal(10, 1, 4000))
+    rows = spark.createDataFrame(pd.DataFrame({"x": x}))
+    spark.sparkContext.setJobGroup("k-means", "k-means")
+    (centres,) = fit_kmeans_1d(rows, ["x"]).values()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("k-means"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    nearest = np.abs(x[:, None] - np.array(centres)).argmin(1)
+    assert centres == pytest.approx([x[nearest == i].mean() for i in range(5)], rel=1e-12)
+    assert jobs < 50
