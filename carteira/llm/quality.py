@@ -8,19 +8,24 @@ strengths of the labelled documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carteira.llm.labels import held_out
 from carteira.llm.words import BLANK_SEPARATED, pieces, runs, split_words
 from carteira.llm.stored import prepare_workers, stored
+from carteira.operators.ordered import running_totals
+from carteira.operators.quantiles import add_buckets, exact_quantiles
 
-#: Labelled documents and pairs of them used for the fit, at most.
-TRAINING_ROWS = 20_000
+#: Documents of the other kind that each labelled document is compared with, and pairs in all, at least.
+RIVALS = 5
 PAIRS = 100_000
 ACCEPTED = 0.3
 
@@ -71,40 +76,53 @@ def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "features"])
 
 
-def fit_strength(good: np.ndarray, poor: np.ndarray, penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bradley-Terry weights of standardised features; returns means, deviations and weights.
+def fit_strength(labelled: DataFrame, penalty: float = 1e-4) -> np.ndarray:
+    """Bradley-Terry weights of the features of ``labelled``: ``doc_id``, ``x`` and ``good``.
 
-    Newton's method on the logistic loss of differences between random good and poor documents.
-    Without both kinds all weights are 0.
+    A logistic regression without intercept on differences between good and poor documents.
+    Every document is compared with several of the other kind. Without both kinds all weights are 0.
     """
-    every = np.concatenate([good, poor])
-    if not len(good) or not len(poor):
-        return np.zeros(every.shape[1]), np.ones(every.shape[1]), np.zeros(every.shape[1])
-    mean, spread = every.mean(0), every.std(0) + 1e-9
-    random = np.random.default_rng(5)
-    better, worse = random.integers(len(good), size=PAIRS), random.integers(len(poor), size=PAIRS)
-    x = (good[better] - poor[worse]) / spread
-    w = np.zeros(x.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (1 - p) / len(x) - penalty * w
-        curve = (x * (p * (1 - p))[:, None]).T @ x / len(x) + penalty * np.eye(len(w))
-        step = np.linalg.solve(curve, slope)
-        w += step * min(1.0, 5 / (np.abs(step).max() + 1e-9))
-        if np.abs(step).max() < 1e-6:
-            break
-    return mean, spread, w
-
-
-def best_quantile(good: np.ndarray, poor: np.ndarray) -> float:
-    """The quantile of all strengths below which documents are poor, with the fewest mistakes in both kinds."""
-    if not len(good) or not len(poor):
-        return 0.0
-    every = np.concatenate([good, poor])
-    grid = np.linspace(0, 1, 401)
-    cuts = np.quantile(every, grid)
-    missed = np.array([(good < c).mean() + (poor >= c).mean() for c in cuts])
-    return float(grid[np.flatnonzero(missed == missed.min()).mean().astype(int)])
+    counts = {r["good"]: r["count"] for r in labelled.groupBy("good").count().collect()}
+    if len(counts) < 2:
+        return np.zeros(N_FEATURES)
+    many = counts[True] >= counts[False]
+    large, small = counts[many], counts[not many]
+    rivals = min(small, max(RIVALS, math.ceil(PAIRS / large)))
+    spread = labelled.agg(*[F.stddev_pop(F.col("x")[i]) for i in range(N_FEATURES)]).first()
+    placed = running_totals(labelled.withColumn("draw", F.xxhash64("doc_id")), ["draw", "doc_id"], partition_by=["good"])
+    other = placed.where(F.col("good") != many).select(F.col("position").alias("rival"), F.col("x").alias("y"))
+    pairs = (
+        placed.where(F.col("good") == many)
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(rivals - 1))))
+        .withColumn("rival", (F.col("position") * rivals + F.col("turn")) % small)
+        .join(other, "rival")
+    )
+    # Each comparison is told from both sides: the good document won, the poor one lost.
+    sides = F.explode(F.array(F.lit(1.0), F.lit(-1.0))).alias("side")
+    won = pairs.select("x", "y", sides).select(
+        array_to_vector(F.array(*[(F.col("x")[i] - F.col("y")[i]) * F.col("side") / (spread[i] + 1e-9) for i in range(N_FEATURES)])).alias("features"),
+        ((F.col("side") > 0) == F.lit(many)).cast("double").alias("label"),
+    )
+    fitted = LogisticRegression(regParam=penalty, fitIntercept=False, standardization=False, tol=1e-8).fit(won)
+    return fitted.coefficients.toArray() / (np.array(spread) + 1e-9)
+
+
+def best_cut(strengths: DataFrame) -> float:
+    """The quantile of all strengths below which documents are poor, with the fewest mistakes in both kinds.
+
+    ``strengths`` has ``strength`` and ``good`` of every labelled document, some of each kind.
+    """
+    cuts = np.array(exact_quantiles(strengths, ["strength"], np.linspace(0, 1, 401).tolist())["strength"])
+    steps = np.unique(cuts)
+    counts = np.zeros((2, len(steps) + 1))
+    for r in add_buckets(strengths, {"step": (F.col("strength"), steps.tolist())}).groupBy("good", "step").count().collect():
+        counts[int(r["good"]), r["step"]] = r["count"]
+    poor, good = (np.cumsum(kind)[np.searchsorted(steps, cuts)] / kind.sum() for kind in counts)
+    missed = good + 1 - poor
+    cut = float(cuts[np.flatnonzero(missed <= missed.min() + 1e-12).mean().astype(int)])
+    # Halfway to the next lower document, so that none lies on the cut itself.
+    lower = strengths.where(F.col("strength") < cut).agg(F.max("strength")).first()[0]
+    return cut if lower is None else (cut + lower) / 2
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -118,32 +136,17 @@ def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     measured = stored(
         documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_feature_batches, "doc_id long, features array<double>")
     )
-    chosen = (
-        labels.where("doc_id is not null and quality is not null")
-        .groupBy("doc_id")
-        .agg(F.max("quality").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(TRAINING_ROWS)
-    )
-    sample = measured.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.first("features").alias("x"), F.first("quality").alias("y"))
-    rows = sample.select("x", "y").toPandas()
-    x = np.array(rows["x"].tolist(), float).reshape(-1, N_FEATURES)
-    good, poor = x[rows["y"].to_numpy() == 1], x[rows["y"].to_numpy() == 0]
-    mean, spread, weights = fit_strength(good, poor)
-    strength = lambda values: ((values - mean) / spread) @ weights
-    cut = 0.0
-    if len(good) and len(poor):
-        every = strength(x)
-        cut = float(np.quantile(every, best_quantile(strength(good), strength(poor))))
-        # Halfway to the next lower document, so that none lies on the cut itself.
-        if (every < cut).any():
-            cut = (cut + float(every[every < cut].max())) / 2
-    factors = weights / spread
-    linear = F.aggregate(
-        F.zip_with("features", F.array(*[F.lit(float(f)) for f in factors]), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
-    )
-    shift = float(np.log(ACCEPTED / (1 - ACCEPTED)) - cut - mean @ factors)
-    score = 1 / (1 + F.exp(-(linear + F.lit(shift))))
+    chosen = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
+    labelled = stored(measured.join(chosen, "doc_id").groupBy("doc_id").agg(F.min("features").alias("x"), F.first("good").alias("good")))
+    factors = fit_strength(labelled)
+
+    def strength(features: str) -> Column:
+        products = F.zip_with(features, F.array(*[F.lit(float(f)) for f in factors]), lambda a, b: a * b)
+        return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+
+    cut = best_cut(stored(labelled.select(strength("x").alias("strength"), "good"))) if factors.any() else 0.0
+    shift = float(np.log(ACCEPTED / (1 - ACCEPTED)) - cut)
+    score = 1 / (1 + F.exp(-(strength("features") + F.lit(shift))))
     return measured.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
 
 

@@ -147,6 +147,18 @@ def test_quality_ranks_held_out_documents(spark):
     assert all(0 <= r["score"] <= 1 for r in scores.values()) and len(scores) == 120 + len(ODD)
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    """The few poor documents are the last ones in the order of their hashes."""
+    ids = [r["id"] for r in spark.range(20_400).orderBy(F.xxhash64("id")).collect()]
+    poor = set(ids[-300:])
+    rows = spark.createDataFrame(
+        [(i, " ".join([f"{WORDS[i % 400]}###"] * 8 if i in poor else WORDS[i % 390 : i % 390 + 8]), int(i not in poor)) for i in ids],
+        "doc_id long, text string, quality int",
+    )
+    scores = quality.quality_scores(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    assert {r["doc_id"] for r in scores.where("predicted = 0").collect()} == poor
+
+
 def test_rule_measurements_and_ablation(spark):
     repeated = " ".join(WORDS[:9] * 2)
     ledger = quality_rules.rule_ledger(documents(spark, ["a #b\na #b\n\n é", repeated, *ODD]))
