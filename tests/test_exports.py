@@ -64,6 +64,22 @@ def test_segments_from_ordinary_csv_equal_those_of_the_table(spark, tmp_path):
     assert digits(got) == digits(want)
 
 
+def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    # made-up purchases
+    lines = [f"{i},c{i},2021-03-05,{i},2021-12-01" for i in range(3000)]
+    (tmp_path / "a file.csv").write_text("ID_cliente,CodigoCompra,DiaCompra,ValorTotal,ingested_at\n" + "\n".join(lines), encoding="utf-8")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, "20000")
+        read = delivered_csv.read_delivery(spark, str(tmp_path / "a file.csv"), PURCHASES, str(tmp_path / "unreadable"))
+        assert read.select(F.spark_partition_id()).distinct().count() > 3
+        assert sorted(r["ID_cliente"] for r in read.collect()) == list(range(3000))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_result_export_holds_both_formats(spark, sf0001):
     exported = rfv.result_export(spark, sf0001)
     want = _rows(rfv.segmented(spark, sf0001))
