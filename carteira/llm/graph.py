@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carteira.llm.stored import stored
+from carteira.llm.stored import shuffled, stored
 
 
 def _stars(links: DataFrame, upward: bool) -> DataFrame:
@@ -16,10 +16,10 @@ def _stars(links: DataFrame, upward: bool) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
     if upward:
-        moved = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        moved = both.where("b > a").join(shuffled(smallest), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
         down = both.where("b < a")
-        moved = down.join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        moved = down.join(shuffled(smallest), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         moved = moved.unionByName(smallest.where("least < a").select("a", F.col("least").alias("b")))
     return moved.where("a != b").distinct()
 
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     seen = None
     while True:
-        links = stored(_stars(_stars(links, upward=True), upward=False))
+        links = stored(_stars(stored(_stars(links, upward=True)), upward=False))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == seen:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from carteira.llm.graph import connected_components
 from carteira.llm.words import BLANK_SEPARATED, mix, pieces, runs, split_words
-from carteira.llm.stored import prepare_workers, stored
+from carteira.llm.stored import prepare_workers, shuffled, stored
 
 #: Steps of the exponential scale: each register value stands for hashes 10% smaller.
 STEP = 1.1
@@ -218,9 +218,9 @@ def _full_sets(wanted: DataFrame, nodes: DataFrame, texts: DataFrame, plan: Sket
     def shingles(text: pd.Series) -> pd.Series:
         return pd.Series([s.view(np.int64) for s in _sets(pa.array(text, pa.large_string()), plan.shingle)])
 
-    first = nodes.join(wanted, "node", "left_semi").select("node", "first.text_key", "first.doc_id")
+    first = nodes.join(shuffled(wanted), "node", "left_semi").select("node", "first.text_key", "first.doc_id")
     return (
-        texts.join(first, (texts["text_key"] == first["text_key"]) & texts["doc_id"].eqNullSafe(first["doc_id"]))
+        texts.join(shuffled(first), (texts["text_key"] == first["text_key"]) & texts["doc_id"].eqNullSafe(first["doc_id"]))
         .groupBy("node")
         .agg(F.min("text").alias("text"))
         .select("node", shingles("text").alias("set"))
@@ -229,18 +229,17 @@ def _full_sets(wanted: DataFrame, nodes: DataFrame, texts: DataFrame, plan: Sket
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs whose full shingle sets overlap by at least ``percent`` of their union."""
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"
-    )
+    side = lambda name: shuffled(sets.select(F.col("node").alias(name), F.col("set").alias(f"set_{name}")))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
 def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Members, with their components so far, of the buckets that hold more than one component."""
-    labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = members.join(shuffled(labels), "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    return labelled.join(mixed.where("least != most").select("bucket"), "bucket")
+    return labelled.join(shuffled(mixed.where("least != most").select("bucket")), "bucket")
 
 
 def _links_left(opened: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -250,18 +249,18 @@ def _links_left(opened: DataFrame, nodes: DataFrame, sets: DataFrame, percent: i
     size; small families share a task.
     """
     first = opened.groupBy("bucket").agg(F.min("node").alias("b"))
-    families = connected_components(opened.join(first, "bucket").select(F.col("node").alias("a"), "b"))
+    families = connected_components(opened.join(shuffled(first), "bucket").select(F.col("node").alias("a"), "b"))
     families = stored(
         opened.select("node", "component")
         .distinct()
-        .join(families.withColumnRenamed("component", "family"), "node")
-        .join(nodes.select("node", "n_shingles"), "node")
+        .join(shuffled(families.withColumnRenamed("component", "family")), "node")
+        .join(shuffled(nodes.select("node", "n_shingles")), "node")
     )
     n_blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
     sizes = families.groupBy("family").agg(n_blocks.alias("blocks"))
     groups = F.lit(families.agg(n_blocks).first()[0] or 1)
     dealt = (
-        families.join(sizes, "family")
+        families.join(shuffled(sizes), "family")
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
@@ -273,8 +272,8 @@ def _links_left(opened: DataFrame, nodes: DataFrame, sets: DataFrame, percent: i
             F.greatest("own", "other").alias("high"),
             F.when(F.col("own") == F.col("other"), 2).otherwise((F.col("own") > F.col("other")).cast("int")).alias("side"),
         )
-        .join(nodes.select("node", "n_shingles", "sketch"), "node")
-        .join(sets, "node")
+        .join(shuffled(nodes.select("node", "n_shingles", "sketch")), "node")
+        .join(shuffled(sets), "node")
     )
     return dealt.groupBy("deal", "low", "high").applyInPandas(_links_in_families(percent), "a long, b long")
 
@@ -314,7 +313,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, plan: SketchPlan =
     able = nodes.where(F.col("n_shingles") * (100 - percent) >= percent)
     keys = able.select("node", F.explode(F.array(*[band(i) for i in range(plan.bands)])).alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = stored(keys.join(shared, "bucket").select("bucket", "node", "members"))
+    members = stored(keys.join(shuffled(shared), "bucket").select("bucket", "node", "members"))
 
     likely = _pair_filter(percent / 100)
     brief = nodes.select("node", "n_shingles", "sketch")
@@ -323,12 +322,12 @@ def near_duplicates(documents: DataFrame, percent: int = 85, plan: SketchPlan =
     # Every document meets the first member of each of its buckets.
     leaders = members.groupBy("bucket").agg(F.min("node").alias("b"))
     pairs = (
-        members.join(leaders, "bucket")
+        members.join(shuffled(leaders), "bucket")
         .where("node != b")
         .select(F.col("node").alias("a"), "b")
         .distinct()
-        .join(side("a"), "a")
-        .join(side("b"), "b")
+        .join(shuffled(side("a")), "a")
+        .join(shuffled(side("b")), "b")
         .where(likely("size_a", "size_b", "sketch_a", "sketch_b"))
         .select("a", "b")
     )
@@ -339,10 +338,10 @@ def near_duplicates(documents: DataFrame, percent: int = 85, plan: SketchPlan =
     if not opened.isEmpty():
         labels = connected_components(links.unionByName(_links_left(opened, nodes, sets, percent)))
 
-    groups = sketched.drop("sketch").join(labels, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
+    groups = sketched.drop("sketch").join(shuffled(labels), "node", "left").withColumn("cluster", F.coalesce("component", "node"))
     smallest = groups.where("cluster is not null").groupBy("cluster").agg(F.min("doc_id").alias("component_id"))
     own_id = F.when(F.col("cluster").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return groups.join(smallest, "cluster", "left").select(
+    return groups.join(shuffled(smallest), "cluster", "left").select(
         "doc_id",
         "n_shingles",
         own_id.alias("component_id"),
@@ -368,13 +367,13 @@ def drop_near_duplicates(documents: DataFrame, percent: int = 85, plan: SketchPl
     best = found.groupBy("cluster").agg(F.min(rank).alias("best"))
     # Only rows to drop and repeated rows need a mark.
     marks = stored(
-        found.join(best, "cluster").select("doc_id", "text_key", (rank != F.col("best")).alias("drop"), "count").where("drop or count > 1")
+        found.join(shuffled(best), "cluster").select("doc_id", "text_key", (rank != F.col("best")).alias("drop"), "count").where("drop or count > 1")
     )
     rows = documents.select(F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("row"), text_key().alias("own_key"))
     same = (F.col("own_key") == marks["text_key"]) & F.col("row.doc_id").eqNullSafe(marks["doc_id"])
     repeated = marks.where("not drop")
-    kept = rows.join(marks, same, "left_anti")
+    kept = rows.join(shuffled(marks), same, "left_anti")
     if not repeated.isEmpty():
-        once = rows.join(repeated, same, "left_semi").withColumn("own_id", F.col("row.doc_id")).dropDuplicates(["own_id", "own_key"])
+        once = rows.join(shuffled(repeated), same, "left_semi").withColumn("own_id", F.col("row.doc_id")).dropDuplicates(["own_id", "own_key"])
         kept = kept.unionByName(once.drop("own_id"))
     return kept.select("row.*")

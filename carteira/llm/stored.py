@@ -31,3 +31,12 @@ def stored(table: DataFrame) -> DataFrame:
     path = f"{work_dir(table.sparkSession, 'text')}/rows"
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def shuffled(table: DataFrame) -> DataFrame:
+    """The right side of a join whose tables both grow with the documents.
+
+    Spark would broadcast a table that looks small in its compressed files. Its rows may take many
+    times that space, and all of them would pass through the driver.
+    """
+    return table.hint("merge")

@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from carteira.llm import chat, decontamination, html_text, packing, personal_data, quality, quality_rules, toxicity, url_filters
+from carteira.llm import chat, decontamination, graph, html_text, packing, personal_data, quality, quality_rules, toxicity, url_filters
 from carteira.llm.graph import connected_components
+from carteira.llm import near_duplicates as near_duplicates_module
 from carteira.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from carteira.llm.stored import stored
 
 SCHEMA = "doc_id long, text string, row string, matches int"
 WORDS = [f"w{i}" for i in range(400)]
@@ -72,6 +74,23 @@ def test_corpus_drops_copies_cut_to_four_fifths(spark):
     assert corpus_pipeline.drop_copies(spark, documents(spark, [texts[0], texts[2]]), "").count() == 2
 
 
+def test_no_table_of_documents_is_broadcast(spark, monkeypatch):
+    plans = []
+
+    def recorded(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return stored(table)
+
+    monkeypatch.setattr(graph, "stored", recorded)
+    monkeypatch.setattr(near_duplicates_module, "stored", recorded)
+    words = [f"word{i}" for i in range(60)]
+    rows = [(i, " ".join([*words[: 60 - i % 4], f"end{i}"])) for i in range(12)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert {r["component_id"] for r in found.collect()} == {0}
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
